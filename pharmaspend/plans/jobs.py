@@ -11,12 +11,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pharmaspend.operators import anomaly as ano
 from pharmaspend.operators import decisions as dec
+from pharmaspend.operators import features as fea
+from pharmaspend.operators import forecast as fc
+from pharmaspend.operators import graph as gr
 from pharmaspend.operators import lines as ln
+from pharmaspend.operators import predict as pr
 from pharmaspend.operators import reports as rep
+from pharmaspend.operators import similarity as sim
 from pharmaspend.operators import sourcing as src
 from pharmaspend.operators import spend as sp
 from pharmaspend.operators import vendors as ven
+from pharmaspend.plans import pages
+from pharmaspend.sources import feed, fixes
 from pharmaspend.sources.tables import load_lines, read_table, unique_lines
 
 # Standing report parameters.
@@ -339,3 +347,170 @@ def final_decisions(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF.d
 
 def flatten_negotiations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.flatten_negotiations(read_table(spark, data_dir, "negotiation_replies"))
+
+
+# Features, search and models.
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fea.feature_table(load_lines(spark, data_dir))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fea.standardize(fea.feature_table(load_lines(spark, data_dir)))
+
+
+def pca_projection(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    return fea.pca_projection(fea.standardize(fea.feature_table(load_lines(spark, data_dir))), k)
+
+
+def feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fea.feature_text(fea.feature_table(load_lines(spark, data_dir)))
+
+
+def record_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sim.record_embeddings(load_lines(spark, data_dir))
+
+
+def _search_seeds(purchase: DataFrame) -> DataFrame:
+    return ln.first_per_material(purchase, **SEARCH_BOUNDS).select("record_id")
+
+
+def similar_records(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    purchase = load_lines(spark, data_dir)
+    vectors = sim.record_embeddings(purchase).checkpoint(eager=True)
+    bounds = {key: SEARCH_BOUNDS[key] for key in ("lo", "hi", "start", "end")}
+    return sim.similar_records(vectors, _search_seeds(purchase), k, **bounds)
+
+
+def compare_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    purchase = load_lines(spark, data_dir)
+    return sim.compare_matches(similar_records(spark, data_dir, k), purchase)
+
+
+def similar_price_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    purchase = load_lines(spark, data_dir)
+    bounds = {key: SEARCH_BOUNDS[key] for key in ("lo", "hi", "start", "end")}
+    return pages.similar_price_search(purchase, _search_seeds(purchase), k, **bounds).main
+
+
+def price_anomalies(spark: SparkSession, data_dir: str, contamination: float = 0.05) -> DataFrame:
+    return ano.price_anomalies(load_lines(spark, data_dir), contamination)
+
+
+def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchase = load_lines(spark, data_dir)
+    return pages.price_prediction(purchase, read_table(spark, data_dir, "price_requests")).main
+
+
+def prediction_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchase = load_lines(spark, data_dir)
+    page = pages.price_prediction(purchase, read_table(spark, data_dir, "price_requests"))
+    return page.sides["prediction_vs_history"]
+
+
+def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    model = pr.fit_price_model(load_lines(spark, data_dir))
+    return pr.feature_importance(model, spark, k)
+
+
+def spend_forecast(spark: SparkSession, data_dir: str, by: str | None = "vendor") -> DataFrame:
+    return fc.forecast_spend(load_lines(spark, data_dir), by)
+
+
+# Supplier graph.
+
+def _edges(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
+    return gr.supplier_edges(load_lines(spark, data_dir), min_lines).checkpoint(eager=True)
+
+
+def supplier_edges(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
+    return gr.supplier_edges(load_lines(spark, data_dir), min_lines)
+
+
+def supplier_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchase = load_lines(spark, data_dir)
+    return gr.supplier_nodes(purchase, gr.supplier_edges(purchase))
+
+
+def strong_edges(spark: SparkSession, data_dir: str, min_weight: int = 10) -> DataFrame:
+    return gr.strong_edges(gr.supplier_edges(load_lines(spark, data_dir)), min_weight)
+
+
+def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gr.graph_summary(gr.supplier_edges(load_lines(spark, data_dir)))
+
+
+def degree_centrality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return gr.degree_centrality(gr.supplier_edges(load_lines(spark, data_dir)), k)
+
+
+def betweenness_centrality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return gr.betweenness_centrality(_edges(spark, data_dir), k)
+
+
+def approx_betweenness(spark: SparkSession, data_dir: str, sample: int = 64) -> DataFrame:
+    return gr.approx_betweenness(_edges(spark, data_dir), sample)
+
+
+def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gr.components(_edges(spark, data_dir))
+
+
+def network_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gr.diameter(_edges(spark, data_dir))
+
+
+def supplier_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gr.communities(_edges(spark, data_dir))
+
+
+def supplier_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.supplier_network(load_lines(spark, data_dir)).main
+
+
+# Ingest and corrections.
+
+def ingest_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.parse_feed_lines(read_table(spark, data_dir, "feed_lines"))
+
+
+def apply_record_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fixes.apply_record_fixes(read_table(spark, data_dir, "price_records"),
+                                    read_table(spark, data_dir, "price_record_fixes"))
+
+
+# Pages.
+
+def procurement_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.procurement_dashboard(load_lines(spark, data_dir)).main
+
+
+def vendor_intelligence(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return pages.vendor_intelligence(load_lines(spark, data_dir), as_of).main
+
+
+def spend_optimizer(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
+    return pages.spend_optimizer(load_lines(spark, data_dir), threshold).main
+
+
+def recommendation_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.recommendation_agent(load_lines(spark, data_dir),
+                                      read_table(spark, data_dir, "negotiation_replies")).main
+
+
+def decision_layer(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                   out_dir: str | None = None) -> DataFrame:
+    return pages.decision_layer(load_lines(spark, data_dir), _verdicts(spark, data_dir),
+                                read_table(spark, data_dir, "alert_lists"), as_of, out_dir).main
+
+
+# A standing question for the SQL assistant: spend and lines per vendor and currency.
+ASSISTANT_QUESTION = """
+SELECT vendor_name, currency, count(*) AS line_count, sum(po_amount) AS spend
+FROM pharma_data WHERE vendor_name IS NOT NULL
+GROUP BY vendor_name, currency
+"""
+
+
+def sql_assistant(spark: SparkSession, data_dir: str, query: str = ASSISTANT_QUESTION) -> DataFrame:
+    return pages.sql_assistant(spark, load_lines(spark, data_dir), query)
