@@ -120,9 +120,15 @@ def parse_feed_lines(feed_lines: DataFrame) -> DataFrame:
         F.dayofmonth("price_ts").cast("int").alias("price_day"))
 
 
-def feed_quarantine(feed_lines: DataFrame) -> DataFrame:
-    """Data lines that cannot be parsed, with file, line number, text and reason."""
+def feed_quarantine(feed_lines: DataFrame, require_header: bool = True) -> DataFrame:
+    """Data lines that cannot be parsed, with file, line number, text and reason.
+
+    With ``require_header=False`` lines of files whose header is absent are left
+    out rather than quarantined, for inputs where the header may come later.
+    """
     data = _data_lines(feed_lines)
+    if not require_header:
+        data = data.where(F.col("layout").isNotNull())
     reason = (F.when(F.col("layout").isNull(), F.lit("file has no header line"))
               .when(~F.col("layout").isin(*LAYOUTS),
                     F.format_string("unknown layout of %d columns", F.col("layout")))
