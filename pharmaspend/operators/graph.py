@@ -272,10 +272,11 @@ def communities(edges: DataFrame) -> DataFrame:
     assign = _checkpointed(node_keys(edges).select("node", F.col("node").alias("comm")))
     while m > 0:
         cdeg = degree.join(assign, "node").groupBy("comm").agg(F.sum("deg").alias("d"))
+        # Adjacency holds both directions, so an ordered pair (ca, cb) counts each edge once.
         pairs = (adj.join(assign.select(F.col("node").alias("src"), F.col("comm").alias("ca")), "src")
                  .join(assign.select(F.col("node").alias("dst"), F.col("comm").alias("cb")), "dst")
                  .where(F.col("ca") != F.col("cb"))
-                 .groupBy("ca", "cb").agg((F.count(F.lit(1)) / 2.0).alias("e")))
+                 .groupBy("ca", "cb").agg(F.count(F.lit(1)).cast("double").alias("e")))
         gains = (pairs.join(cdeg.select(F.col("comm").alias("ca"), F.col("d").alias("da")), "ca")
                  .join(cdeg.select(F.col("comm").alias("cb"), F.col("d").alias("db")), "cb")
                  .withColumn("gain", F.col("e") / m - F.col("da") * F.col("db") / (2.0 * m * m))
