@@ -20,6 +20,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,9 +111,10 @@ def score_lines(lines: DataFrame, forest: DataFrame, features: list[str], sample
         arr["left"][tn["node"]] = tn["left_child"]
         arr["right"][tn["node"]] = tn["right_child"]
         arr["size"][tn["node"]] = tn["size"]
+        # Expected remaining path below each leaf, precomputed once per node.
+        arr["leaf_path"] = np.array([average_path(n) for n in arr["size"]], dtype="float64")
         packed.append(arr)
     norm = average_path(sample_size)
-    leaf_adjust = np.vectorize(average_path)
 
     def score(batches):
         for pdf in batches:
@@ -128,7 +130,7 @@ def score_lines(lines: DataFrame, forest: DataFrame, features: list[str], sample
                     node[active] = np.where(go_left, arr["left"][node[active]], arr["right"][node[active]])
                     depth[active] += 1
                     active = arr["feature"][node] >= 0
-                total += depth + leaf_adjust(arr["size"][node])
+                total += depth + arr["leaf_path"][node]
             mean_path = total / max(len(packed), 1)
             out = pdf[["record_id"]].copy()
             out["anomaly_score"] = np.power(2.0, -mean_path / norm) if norm > 0 else 0.0
@@ -151,7 +153,8 @@ def price_anomalies(lines: DataFrame, contamination: float = 0.05, trees: int =
         return base.withColumn("anomaly_score", F.lit(None).cast("double")) \
                    .withColumn("is_anomaly", F.lit(False))
     forest = fit_forest(lines, features, trees, sample_size, seed)
-    scored = score_lines(lines, forest, features, sample_size)
+    # Scores feed both the cut and the flags; keep one copy rather than scoring twice.
+    scored = score_lines(lines, forest, features, sample_size).persist(StorageLevel.MEMORY_AND_DISK)
     cut = scored.agg(F.percentile_approx("anomaly_score", 1.0 - contamination, 10000).alias("_cut"))
     return (base.join(scored, "record_id").crossJoin(F.broadcast(cut))
             .withColumn("is_anomaly", F.col("anomaly_score") > F.col("_cut")).drop("_cut"))

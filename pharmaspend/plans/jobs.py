@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmaspend.operators import anomaly as ano
@@ -360,7 +361,9 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    return fea.pca_projection(fea.standardize(fea.feature_table(load_lines(spark, data_dir))), k)
+    # The scaled table feeds both the covariance pass and the projection.
+    scaled = fea.standardize(fea.feature_table(load_lines(spark, data_dir)))
+    return fea.pca_projection(scaled.persist(StorageLevel.MEMORY_AND_DISK), k)
 
 
 def feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,6 +477,31 @@ def ingest_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.parse_feed_lines(read_table(spark, data_dir, "feed_lines"))
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_quarantine(read_table(spark, data_dir, "feed_lines"))
+
+
+def fix_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fixes.fix_quarantine(read_table(spark, data_dir, "price_records"),
+                                read_table(spark, data_dir, "price_record_fixes"))
+
+
+def negotiation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.negotiation_quarantine(read_table(spark, data_dir, "negotiation_replies"))
+
+
+def derived_field_mismatch_counts(spark: SparkSession, data_dir: str, domain: str = ".com") -> DataFrame:
+    return ln.mismatch_counts(ln.derived_field_check(_unique(spark, data_dir), domain))
+
+
+def price_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.holdout_errors(load_lines(spark, data_dir))
+
+
+def spend_forecast_tail(spark: SparkSession, data_dir: str, by: str | None = "vendor") -> DataFrame:
+    return fc.forecast_tail(fc.forecast_spend(load_lines(spark, data_dir), by))
+
+
 def apply_record_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixes.apply_record_fixes(read_table(spark, data_dir, "price_records"),
                                     read_table(spark, data_dir, "price_record_fixes"))
