@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -57,7 +58,8 @@ def fit_price_model(lines: DataFrame, max_iter: int = 30, max_depth: int = 5) ->
     unseen bucket), so that count is measured first; it is bounded by the
     number of distinct vendors, not by the number of lines.
     """
-    rows = _prepared(training_rows(lines))
+    # The rows feed a distinct count, five indexer fits and the trees: keep one copy.
+    rows = _prepared(training_rows(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     widest = rows.agg(*[F.count_distinct(c).alias(c) for c in CATEGORICAL]).first()
     max_bins = max(32, max(int(widest[c]) for c in CATEGORICAL) + 2)
     return price_pipeline(max_bins, max_iter, max_depth).fit(rows)
