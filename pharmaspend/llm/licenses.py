@@ -12,6 +12,7 @@ never leave their task.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -149,13 +150,12 @@ def license_rules() -> list[LicenseRule]:
 
 def _hits(words: Column, rules: list[LicenseRule]) -> Column:
     """Every match as ``start``, ``length`` in words, ``priority``, ``label`` and ``base``, by place."""
-    by_keyword: dict[str, list[LicenseRule]] = {}
+    by_keyword: dict[str, list[dict]] = {}
     for rule in rules:
-        by_keyword.setdefault(rule.keyword, []).append(rule)
-    table = F.create_map(*(part for keyword, own in by_keyword.items() for part in (
-        F.lit(keyword), F.array(*(F.struct(
-            F.lit(f"^(?:{rule.pattern})(?= |$)").alias("pattern"), F.lit(rule.label).alias("label"),
-            F.lit(rule.priority).alias("priority"), F.lit(rule.base).alias("base")) for rule in own)))))
+        by_keyword.setdefault(rule.keyword, []).append(
+            {"pattern": f"^(?:{rule.pattern})(?= |$)", "label": rule.label, "priority": rule.priority, "base": rule.base})
+    table = F.from_json(F.lit(json.dumps(by_keyword)),
+                        "map<string, array<struct<pattern: string, label: string, priority: int, base: boolean>>>")
     places = F.filter(F.transform(words, lambda word, i: F.struct(i.alias("at"), word.alias("word"))),
                       lambda place: place["word"].isin(*by_keyword))
 

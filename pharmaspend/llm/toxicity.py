@@ -4,9 +4,9 @@ Two zstandard dictionaries are built from labelled texts: one from the words tha
 toxic texts share and ordinary ones lack, one from the commonest ordinary words.
 Every window of a text (a word with its blanks, at most ``WINDOW`` bytes) is
 compressed with both. A window that gets shorter with the toxic dictionary than
-with the ordinary one speaks for toxicity; the text's largest gain becomes a
-probability through a logistic curve calibrated on labelled texts that the
-dictionaries have not seen.
+with the ordinary one speaks for toxicity; the gains of the text's two strongest
+windows become a probability through a logistic curve calibrated on labelled
+texts that the dictionaries have not seen.
 
 Bytes are widened to four-byte codes first, because zstandard spends about as much
 on a match as on a short word.
@@ -15,6 +15,7 @@ on a match as on a short word.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -67,12 +68,12 @@ class WindowGains(dict):
 
 
 def text_gain(text: bytes, gains: WindowGains) -> int:
-    """The largest gain of any window; 0 for a text without words."""
+    """The gains of the two strongest different windows; 0 for a text without words."""
     windows = set(text.lower().split())
     for word in [word for word in windows if len(word) > WINDOW]:
         windows.remove(word)
         windows.update(word[i:i + WINDOW] for i in range(0, len(word), WINDOW))
-    return max(map(gains.__getitem__, windows), default=0)
+    return sum(nlargest(2, map(gains.__getitem__, windows)))
 
 
 _gains: dict[tuple[bytes, bytes], WindowGains] = {}
@@ -86,7 +87,7 @@ def _window_gains(toxic: bytes, ordinary: bytes) -> WindowGains:
 
 
 def text_gains(text: Column, toxic: bytes, ordinary: bytes) -> Column:
-    """The largest window gain of a text column without nulls."""
+    """:func:`text_gain` of a text column without nulls."""
     @F.pandas_udf("bigint")
     def gain(texts: pd.Series) -> pd.Series:
         gains = _window_gains(toxic, ordinary)
@@ -121,12 +122,13 @@ def _curve(counts: list[tuple[int, int, int]]) -> tuple[float, float]:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", rows_per_class: int = 10_000,
-                   least_share: float = 0.01, least_ratio: float = 20.0) -> ToxicityModel | None:
+                   least_evidence: float = 8.0, least_ratio: float = 20.0) -> ToxicityModel | None:
     """Fit dictionaries and calibration on about ``rows_per_class`` labelled texts of each class.
 
     The sample is chosen by a hash of the identifier. Half of it supplies the
-    dictionaries: a toxic word appears in at least ``least_share`` of toxic texts
-    and ``least_ratio`` times as often as in ordinary ones. The other half
+    dictionaries. A word counts once per class and word before it, so copies of a
+    text add nothing. Telling words are ``least_ratio`` times as frequent in toxic
+    texts, with at least ``least_evidence`` nats against chance. The other half
     calibrates. Returns None unless both classes and a telling word are present.
     """
     marked = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
@@ -142,14 +144,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         (F.pmod(F.crc32(F.col("marked_id").cast("string")), F.lit(2)) == 0).alias("fits")))
 
     fitting = sample.where("fits")
-    counts = {row["label"]: row["count"] for row in fitting.groupBy("label").count().collect()}
-    words = (fitting.select("label", F.explode(F.array_distinct(F.split(lower_ascii(F.col("text")), BLANKS))).alias("word"))
-             .where(F.col("word") != "").groupBy("word")
-             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
-    toxic_texts, ordinary_texts = counts.get(1, 0), counts.get(0, 0)
+    split = F.split(lower_ascii(F.col("text")), BLANKS)
+    pairs = (fitting.select("label", split.alias("words"))
+             .select("label", F.inline(F.transform("words", lambda word, i: F.struct(
+                 word.alias("word"), F.when(i > 0, F.get("words", i - 1)).alias("before")))))
+             .where((F.col("word") != "") & (F.length("word") <= WINDOW)).distinct())
+    words = checkpointed(pairs.groupBy("word").agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
+    all_toxic, all_ordinary = words.agg(*(F.coalesce(F.sum(side), F.lit(0)) for side in ("toxic", "ordinary"))).first()
+    share, expected = F.col("toxic") / (F.col("toxic") + F.col("ordinary")), all_toxic / max(1, all_toxic + all_ordinary)
+    surprise = lambda seen, usual: F.when(seen > 0, seen * F.log(seen / max(usual, 1e-9))).otherwise(0.0)
+    evidence = (F.col("toxic") + F.col("ordinary")) * (surprise(share, expected) + surprise(1 - share, 1 - expected))
     telling = words.where(
-        (F.col("toxic") >= max(2, least_share * toxic_texts))
-        & (F.col("toxic") * ordinary_texts >= least_ratio * (F.col("ordinary") + 1) * toxic_texts / 2))
+        (F.col("toxic") >= 3) & (evidence >= least_evidence)
+        & (F.col("toxic") * all_ordinary > least_ratio * (F.col("ordinary") + 0.5) * all_toxic))
     top = lambda rows, by: [row["word"] for row in rows.orderBy(F.desc(by), "word").limit(DICTIONARY_BYTES).collect()]
     toxic = top(telling, "toxic")
     if not toxic:

@@ -29,9 +29,13 @@ WANTED = (
     "local-council", "health-advice", "book-reviews", "software-manual", "photo-diary", "football-club",
     "railway-forum", "bird-watching", "art-gallery", "family-blog", "physics-course", "language-learning",
 )
+# Most sites have names that say nothing; pairs of these syllables stand for them, as wanted.
+SYLLABLES = ("ba", "den", "fi", "gor", "he", "kal", "lu", "mo", "ner", "pi", "ras", "tho", "und", "vel", "wi", "yon")
 # The shapes in which the table shows each word: as host, as part of one, and in the path.
 SHAPES = ("https://{}.example/", "http://www.{}.example/en/12", "https://blog.{}-site.example/page/3.html",
           "https://m.pages.example/{}/index.html")
+# Unwanted URLs are the smaller part of the table; each counts as this many.
+UNWANTED_WEIGHT = 4.0
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 16
 
@@ -60,8 +64,9 @@ def path_of(url: Column) -> Column:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The labelled table: ``url`` and ``label`` (1 for unwanted)."""
+    plain = [first + second for first in SYLLABLES for second in SYLLABLES]
     words = F.explode(F.array(*(F.struct(F.lit(word).alias("word"), F.lit(float(label)).alias("label"))
-                                for label, group in ((0, WANTED), (1, UNWANTED)) for word in group)))
+                                for label, group in ((0, [*WANTED, *plain]), (1, UNWANTED)) for word in group)))
     shapes = F.explode(F.array(*map(F.lit, SHAPES)))
     return (spark.range(1).select(words.alias("own")).select("own.*", shapes.alias("shape"))
             .select(F.replace("shape", F.lit("{}"), F.col("word")).alias("url"), "label"))
@@ -93,8 +98,9 @@ def url_verdicts(pages: DataFrame, rules: list[UrlRule], labelled: DataFrame | N
     """
     labelled = labelled if labelled is not None else labelled_urls(pages.sparkSession)
     parts = lambda rows, url: rows.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    model = LogisticRegression(regParam=0.01, maxIter=50).fit(
-        _features(parts(labelled, "url").coalesce(1)).select("features", "label"))
+    weighed = labelled.withColumn("weight", F.when(F.col("label") == 1, UNWANTED_WEIGHT).otherwise(1.0))
+    model = LogisticRegression(regParam=0.01, maxIter=50, weightCol="weight").fit(
+        _features(parts(weighed, "url").coalesce(1)).select("features", "label", "weight"))
     own = parts(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")), "url")
     scored = model.transform(_features(own)).withColumn("score", vector_to_array("probability")[1])
     by_length = sorted(rules, key=lambda rule: (-len(rule.prefix), rule.prefix))
