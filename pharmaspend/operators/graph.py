@@ -256,42 +256,57 @@ def diameter(edges: DataFrame, paths: DataFrame | None = None) -> DataFrame:
                         F.when(connected, F.col("_ecc")).cast("bigint").alias("diameter"))
 
 
-def communities(edges: DataFrame) -> DataFrame:
+def communities(edges: DataFrame, patience: int = 2) -> DataFrame:
     """Greedy modularity communities, merged in parallel rounds.
 
     Merging communities a and b changes modularity by
-    ``e(a, b) / m - d(a) d(b) / (2 m^2)`` (m edges, d summed degrees). Each round
-    every community finds its best-gain neighbour; pairs that choose each other
-    with positive gain merge, under the smaller id. Rounds stop when no gain is
-    positive. Returns ``community`` (1 = largest), ``size`` and sorted
-    ``members`` as ``kind:name`` keys.
+    ``e(a, b) / m - d(a) d(b) / (2 m^2)`` (m edges, d summed degrees). In each
+    round a hashed half of the communities stays, and every other one joins the
+    staying neighbour with the best positive gain, so a hub takes in many
+    neighbours at once. A round that doesn't raise modularity is undone; rounds
+    stop when no gain is positive or ``patience`` rounds in a row were undone.
+    Returns ``community`` (1 = largest), ``size`` and sorted ``members`` as
+    ``kind:name`` keys.
     """
     adj = _checkpointed(adjacency(edges))
-    m = float(edges.count())
+    m = adj.count() / 2.0
     degree = adj.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
-    assign = _checkpointed(node_keys(edges).select("node", F.col("node").alias("comm")))
-    while m > 0:
-        cdeg = degree.join(assign, "node").groupBy("comm").agg(F.sum("deg").alias("d"))
+
+    def measured(assign: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+        """An assignment with its edge counts between communities, their degrees, and its modularity."""
+        sides = assign.select(F.col("node").alias("src"), F.col("comm").alias("ca"))
         # Adjacency holds both directions, so an ordered pair (ca, cb) counts each edge once.
-        pairs = (adj.join(assign.select(F.col("node").alias("src"), F.col("comm").alias("ca")), "src")
-                 .join(assign.select(F.col("node").alias("dst"), F.col("comm").alias("cb")), "dst")
-                 .where(F.col("ca") != F.col("cb"))
-                 .groupBy("ca", "cb").agg(F.count(F.lit(1)).cast("double").alias("e")))
-        gains = (pairs.join(cdeg.select(F.col("comm").alias("ca"), F.col("d").alias("da")), "ca")
-                 .join(cdeg.select(F.col("comm").alias("cb"), F.col("d").alias("db")), "cb")
+        pairs = _checkpointed(
+            adj.join(sides, "src").join(sides.toDF("dst", "cb"), "dst")
+            .groupBy("ca", "cb").agg(F.count(F.lit(1)).cast("double").alias("e")))
+        weights = _checkpointed(assign.groupBy("comm").agg(F.sum("deg").cast("double").alias("d")))
+        inside = pairs.where("ca = cb").agg(F.sum("e")).first()[0] or 0.0
+        return assign, pairs, weights, inside / (2 * m) - weights.agg(F.sum(F.col("d") * F.col("d"))).first()[0] / (4 * m * m)
+
+    assign = _checkpointed(degree.select("node", F.col("node").alias("comm"), "deg"))
+    turn = undone = 0
+    kept = measured(assign) if m else None
+    while kept and undone < patience:
+        assign, pairs, weights, reached = kept
+        turn += 1
+        gains = (pairs.where("ca <> cb").join(weights.toDF("ca", "da"), "ca").join(weights.toDF("cb", "db"), "cb")
                  .withColumn("gain", F.col("e") / m - F.col("da") * F.col("db") / (2.0 * m * m))
                  .where(F.col("gain") > 0))
-        best = gains.groupBy("ca").agg(
-            F.max(F.struct(rank_key("gain").alias("g"), (-F.xxhash64("cb")).alias("t"),
-                           F.col("cb").alias("cb"))).alias("_b")).select("ca", F.col("_b.cb").alias("cb"))
-        mutual = (best.alias("x").join(best.alias("y"), (F.col("x.ca") == F.col("y.cb"))
-                                       & (F.col("x.cb") == F.col("y.ca")))
-                  .select(F.col("x.ca").alias("comm"), F.least("x.ca", "x.cb").alias("into")))
-        mutual = _checkpointed(mutual)
-        if mutual.limit(1).count() == 0:
-            break
-        assign = _checkpointed(assign.join(mutual, "comm", "left")
-                               .select("node", F.coalesce("into", "comm").alias("comm")))
+        stays = lambda comm: F.pmod(F.xxhash64(comm, F.lit(turn)), F.lit(2)) == 0
+        joins = _checkpointed(gains.where(~stays("ca") & stays("cb")).groupBy("ca").agg(
+            F.max(F.struct(rank_key("gain").alias("g"), F.xxhash64("cb").alias("t"), F.col("cb").alias("into")))
+            .alias("_b")).select(F.col("ca").alias("comm"), "_b.into"))
+        if joins.isEmpty():
+            if gains.isEmpty():
+                break
+            continue
+        moved = measured(_checkpointed(assign.join(joins, "comm", "left").select(
+            "node", F.coalesce("into", "comm").alias("comm"), "deg")))
+        if moved[3] > reached:
+            kept, undone = moved, 0
+        else:
+            undone += 1
+    assign = kept[0] if kept else assign
     grouped = assign.groupBy("comm").agg(F.count(F.lit(1)).alias("size"),
                                          F.sort_array(F.collect_list("node")).alias("members"))
     return ranked(grouped, [F.desc("size"), F.asc("comm")], "community").select(

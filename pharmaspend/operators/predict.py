@@ -26,7 +26,7 @@ def _prepared(df: DataFrame) -> DataFrame:
     """Model inputs: categories as text (missing kept as null), GMP Yes as 1, numbers as doubles."""
     return df.select(
         *[c for c in df.columns if c not in NUMERIC],
-        (F.col("gmp_compliance") == "Yes").cast("double").alias("gmp_flag"),
+        F.when(F.col("gmp_compliance") == "Yes", 1.0).otherwise(0.0).alias("gmp_flag"),
         F.coalesce(F.col("quantity_ordered").cast("double"), F.lit(0.0)).alias("quantity_ordered_d"),
         F.coalesce(F.col("price_year").cast("double"), F.lit(0.0)).alias("price_year_d"),
         F.coalesce(F.col("price_month").cast("double"), F.lit(0.0)).alias("price_month_d"))
@@ -74,11 +74,8 @@ def load_model(path: str) -> PipelineModel:
 
 
 def predict_prices(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """``request_id, predicted_price`` for every request with a finite prediction."""
-    scored = model.transform(_prepared(requests))
-    return (scored.select("request_id", F.col("prediction").alias("predicted_price"))
-            .where(F.col("predicted_price").isNotNull() & ~F.isnan("predicted_price")
-                   & (F.abs("predicted_price") < F.lit(float("inf")))))
+    """``request_id, predicted_price`` for every request."""
+    return model.transform(_prepared(requests)).select("request_id", F.col("prediction").alias("predicted_price"))
 
 
 def holdout_errors(lines: DataFrame, split_ts: str = "2025-07-01", max_iter: int = 30) -> DataFrame:

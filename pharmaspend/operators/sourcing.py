@@ -351,7 +351,7 @@ SELECT material_name, max_unit_price, vendor_name, price_rank FROM (
 def price_increases(lines: DataFrame, as_of: dt.datetime, months: int = 6) -> DataFrame:
     """Per material, last minus first unit price within the ``months`` before ``as_of``."""
     end = F.lit(as_of).cast("timestamp_ntz")
-    start = F.add_months(end, -months).cast("timestamp_ntz")
+    start = end - F.make_ym_interval(months=F.lit(months))
     kept = _material_lines(lines).where((F.col("price_ts") >= start) & (F.col("price_ts") <= end))
     key = F.struct(F.col("price_ts").alias("t"), F.col("record_id").alias("r"),
                    F.col("unit_price").alias("p"))

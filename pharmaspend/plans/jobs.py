@@ -52,79 +52,86 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Spend and price figures.
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.dashboard_kpis(load_lines(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price", "po_amount")
+    return sp.dashboard_kpis(lines)
 
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.monthly_price_trend(load_lines(spark, data_dir))
+    return sp.monthly_price_trend(load_lines(spark, data_dir, "price_ts", "unit_price"))
 
 
 def monthly_spend(spark: SparkSession, data_dir: str, by: str | None = None) -> DataFrame:
-    return sp.monthly_spend(load_lines(spark, data_dir), by)
+    return sp.monthly_spend(
+        load_lines(spark, data_dir, "price_ts", "po_amount", "vendor_name", "material_name"), by)
 
 
 def seasonal_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.seasonal_spend(load_lines(spark, data_dir))
+    return sp.seasonal_spend(load_lines(spark, data_dir, "po_amount", "price_ts"))
 
 
 def spend_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.spend_by_currency(load_lines(spark, data_dir))
+    return sp.spend_by_currency(load_lines(spark, data_dir, "po_amount", "currency"))
 
 
 def currency_split(spark: SparkSession, data_dir: str, local: str = LOCAL_CURRENCY) -> DataFrame:
-    return sp.currency_split(load_lines(spark, data_dir), local)
+    return sp.currency_split(load_lines(spark, data_dir, "currency"), local)
 
 
 def spend_in_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    return sp.spend_in_year(load_lines(spark, data_dir), year)
+    return sp.spend_in_year(load_lines(spark, data_dir, "po_number", "created_ts", "po_amount"), year)
 
 
 def orders_between(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2024, 1, 1),
                    end: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
-    return sp.orders_between(load_lines(spark, data_dir), start, end)
+    return sp.orders_between(load_lines(spark, data_dir, "po_number", "created_ts", "po_amount"), start, end)
 
 
 def user_po_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.user_po_stats(load_lines(spark, data_dir))
+    return sp.user_po_stats(load_lines(spark, data_dir, "po_number", "created_by", "po_amount"))
 
 
 def favourite_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.favourite_vendor(load_lines(spark, data_dir))
+    return sp.favourite_vendor(load_lines(spark, data_dir, "created_by", "vendor_name"))
 
 
 def po_lookup(spark: SparkSession, data_dir: str, created_by: str = FOCUS_CREATOR,
               po_number: int = FOCUS_PO) -> DataFrame:
-    return sp.po_lookup(load_lines(spark, data_dir), created_by, po_number)
+    lines = load_lines(
+        spark, data_dir, "po_number", "created_by", "po_amount")
+    return sp.po_lookup(lines, created_by, po_number)
 
 
 def large_orders(spark: SparkSession, data_dir: str, amount: float = 10000.0) -> DataFrame:
-    return sp.large_orders(load_lines(spark, data_dir), amount)
+    lines = load_lines(
+        spark, data_dir, "po_number", "material_name", "vendor_name", "po_amount", "currency")
+    return sp.large_orders(lines, amount)
 
 
 def spend_for_vendor(spark: SparkSession, data_dir: str, vendor: str = FOCUS_VENDOR) -> DataFrame:
-    return sp.spend_for_vendor(load_lines(spark, data_dir), vendor)
+    return sp.spend_for_vendor(load_lines(spark, data_dir, "vendor_name", "po_amount"), vendor)
 
 
 def avg_price_for_type(spark: SparkSession, data_dir: str, material_type: str = FOCUS_TYPE) -> DataFrame:
-    return sp.avg_price_for_type(load_lines(spark, data_dir), material_type)
+    return sp.avg_price_for_type(load_lines(spark, data_dir, "material_type", "unit_price"), material_type)
 
 
 # Vendors.
 
 def vendor_performance(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return ven.vendor_performance(load_lines(spark, data_dir), as_of)
+    return ven.vendor_performance(load_lines(spark, data_dir, "vendor_name", "po_amount", "price_ts"), as_of)
 
 
 def top_vendors_by_price(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return ven.top_vendors_by_price(load_lines(spark, data_dir), k)
+    return ven.top_vendors_by_price(load_lines(spark, data_dir, "vendor_name", "unit_price"), k)
 
 
 def top_vendors_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return ven.top_vendors_by_spend(load_lines(spark, data_dir), k)
+    return ven.top_vendors_by_spend(load_lines(spark, data_dir, "vendor_name", "po_amount"), k)
 
 
 def top_vendors_by_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return ven.top_vendors_by_orders(load_lines(spark, data_dir), k)
+    return ven.top_vendors_by_orders(load_lines(spark, data_dir, "vendor_name"), k)
 
 
 def top_vendor_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -132,45 +139,49 @@ def top_vendor_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def small_order_vendors(spark: SparkSession, data_dir: str, q: float = 0.75) -> DataFrame:
-    return ven.small_order_vendors(load_lines(spark, data_dir), q)
+    return ven.small_order_vendors(load_lines(spark, data_dir, "vendor_name", "po_amount"), q)
 
 
 def vendor_material_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ven.vendor_material_matrix(load_lines(spark, data_dir))
+    return ven.vendor_material_matrix(load_lines(spark, data_dir, "material_name", "vendor_name"))
 
 
 def relationship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ven.relationship_summary(load_lines(spark, data_dir))
+    return ven.relationship_summary(load_lines(spark, data_dir, "material_name", "vendor_name"))
 
 
 def vendor_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ven.vendor_rating(load_lines(spark, data_dir))
+    return ven.vendor_rating(load_lines(spark, data_dir, "vendor_name", "po_amount"))
 
 
 def vendor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ven.vendor_portfolio(load_lines(spark, data_dir))
+    return ven.vendor_portfolio(load_lines(spark, data_dir, "material_name", "vendor_name", "po_amount"))
 
 
 def consolidation_candidates(spark: SparkSession, data_dir: str, q: float = 0.5) -> DataFrame:
-    return ven.consolidation_candidates(load_lines(spark, data_dir), q)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "po_amount")
+    return ven.consolidation_candidates(lines, q)
 
 
 def vendor_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ven.vendor_deviation(load_lines(spark, data_dir))
+    return ven.vendor_deviation(load_lines(spark, data_dir, "vendor_name", "price_deviation_pct"))
 
 
 def vendor_po_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ven.vendor_po_stats(load_lines(spark, data_dir))
+    return ven.vendor_po_stats(load_lines(spark, data_dir, "vendor_name", "po_amount"))
 
 
 def cheapest_gmp_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ven.cheapest_gmp_vendors(load_lines(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "vendor_name", "gmp_compliance", "unit_price")
+    return ven.cheapest_gmp_vendors(lines)
 
 
 # Materials and sourcing.
 
 def material_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.material_price_trend(load_lines(spark, data_dir))
+    return src.material_price_trend(load_lines(spark, data_dir, "material_name", "unit_price", "price_ts"))
 
 
 def material_vendor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +197,9 @@ def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negotiation_targets(spark: SparkSession, data_dir: str, cut: float = 0.10) -> DataFrame:
-    return src.negotiation_targets(load_lines(spark, data_dir), cut)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price")
+    return src.negotiation_targets(lines, cut)
 
 
 def alternative_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,50 +211,71 @@ def best_alternative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_gaps(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return src.benchmark_gaps(load_lines(spark, data_dir), k)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price", "benchmark_price")
+    return src.benchmark_gaps(lines, k)
 
 
 def supply_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.supply_risk(load_lines(spark, data_dir))
+    return src.supply_risk(load_lines(spark, data_dir, "material_name", "vendor_name", "po_amount"))
 
 
 def high_risk_materials(spark: SparkSession, data_dir: str, max_vendors: int = 2) -> DataFrame:
-    return src.high_risk_materials(load_lines(spark, data_dir), max_vendors)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "po_amount")
+    return src.high_risk_materials(lines, max_vendors)
 
 
 def order_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.order_optimization(load_lines(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price", "quantity_ordered", "po_amount")
+    return src.order_optimization(lines)
 
 
 def top_savings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return src.top_savings(load_lines(spark, data_dir), k)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price", "quantity_ordered", "po_amount")
+    return src.top_savings(lines, k)
 
 
 def recent_transactions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return src.recent_transactions(load_lines(spark, data_dir), k)
+    lines = load_lines(
+        spark, data_dir, "material_name", "material_type", "vendor_name", "unit_price", "price_deviation_pct",
+        "quantity_ordered", "price_ts")
+    return src.recent_transactions(lines, k)
 
 
 def price_history(spark: SparkSession, data_dir: str, vendor: str = FOCUS_VENDOR,
                   material: str = FOCUS_MATERIAL) -> DataFrame:
-    return src.price_history(load_lines(spark, data_dir), vendor, material)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price", "quantity_ordered", "po_amount", "price_ts")
+    return src.price_history(lines, vendor, material)
 
 
 def most_expensive_materials(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return src.most_expensive_materials(load_lines(spark, data_dir), k)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price")
+    return src.most_expensive_materials(lines, k)
 
 
 def price_increases(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                     months: int = 6) -> DataFrame:
-    return src.price_increases(load_lines(spark, data_dir), as_of, months)
+    lines = load_lines(
+        spark, data_dir, "material_name", "unit_price", "price_ts")
+    return src.price_increases(lines, as_of, months)
 
 
 def share_above_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.share_above_benchmark(load_lines(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "unit_price", "benchmark_price", "material_name")
+    return src.share_above_benchmark(lines)
 
 
 def vendor_form_trend(spark: SparkSession, data_dir: str, vendor: str = FOCUS_VENDOR,
                       form: str = FOCUS_FORM) -> DataFrame:
-    return src.vendor_form_trend(load_lines(spark, data_dir), vendor, form)
+    lines = load_lines(
+        spark, data_dir, "vendor_name", "form", "unit_price", "price_ts")
+    return src.vendor_form_trend(lines, vendor, form)
 
 
 def material_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,23 +289,32 @@ def preview_lines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ln.filter_domains(load_lines(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "unit_price", "price_ts", "material_name", "material_type", "vendor_name", "specification",
+        "form", "material_grade")
+    return ln.filter_domains(lines)
 
 
-def filtered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ln.filtered_lines(load_lines(spark, data_dir), **SEARCH_BOUNDS)
+def filtered_lines(spark: SparkSession, data_dir: str, **bounds) -> DataFrame:
+    lines = load_lines(
+        spark, data_dir, "material_name", "material_type", "vendor_name", "unit_price", "price_ts")
+    return ln.filtered_lines(lines, **{**SEARCH_BOUNDS, **bounds})
 
 
-def first_per_material(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ln.first_per_material(load_lines(spark, data_dir), **SEARCH_BOUNDS)
+def first_per_material(spark: SparkSession, data_dir: str, **bounds) -> DataFrame:
+    lines = load_lines(
+        spark, data_dir, "material_name", "material_type", "vendor_name", "unit_price", "price_ts")
+    return ln.first_per_material(lines, **{**SEARCH_BOUNDS, **bounds})
 
 
 def high_deviation_lines(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
-    return ln.high_deviation_lines(load_lines(spark, data_dir), threshold)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "price_deviation_pct", "po_amount")
+    return ln.high_deviation_lines(lines, threshold)
 
 
 def benchmark_savings(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
-    return ln.benchmark_savings(load_lines(spark, data_dir), threshold)
+    return ln.benchmark_savings(load_lines(spark, data_dir, "price_deviation_pct", "po_amount"), threshold)
 
 
 def portal_beats_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,8 +339,8 @@ def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.decide_lines(load_lines(spark, data_dir), _verdicts(spark, data_dir))
 
 
-def approval_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dec.approval_decisions(load_lines(spark, data_dir), _verdicts(spark, data_dir))
+def approval_decisions(spark: SparkSession, data_dir: str, **thresholds) -> DataFrame:
+    return dec.approval_decisions(load_lines(spark, data_dir), _verdicts(spark, data_dir), **thresholds)
 
 
 def approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +356,9 @@ def price_exceptions(spark: SparkSession, data_dir: str, q: float = 0.9) -> Data
 
 
 def approx_exception_thresholds(spark: SparkSession, data_dir: str, q: float = 0.9) -> DataFrame:
-    return dec.approx_exception_thresholds(load_lines(spark, data_dir), q)
+    lines = load_lines(
+        spark, data_dir, "price_deviation_pct", "quantity_ordered", "po_amount")
+    return dec.approx_exception_thresholds(lines, q)
 
 
 def critical_alerts(spark: SparkSession, data_dir: str, threshold: float = 15.0) -> DataFrame:
@@ -353,11 +398,19 @@ def flatten_negotiations(spark: SparkSession, data_dir: str) -> DataFrame:
 # Features, search and models.
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fea.feature_table(load_lines(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "material_type", "vendor_name", "gmp_compliance", "specification", "form",
+        "material_grade", "unit_price", "benchmark_price", "price_deviation_pct",
+        "quantity_ordered", "po_amount", "price_ts")
+    return fea.feature_table(lines)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fea.standardize(fea.feature_table(load_lines(spark, data_dir)))
+    lines = load_lines(
+        spark, data_dir, "material_type", "vendor_name", "gmp_compliance", "specification", "form",
+        "material_grade", "unit_price", "benchmark_price", "price_deviation_pct",
+        "quantity_ordered", "po_amount", "price_ts")
+    return fea.standardize(fea.feature_table(lines))
 
 
 def pca_projection(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
@@ -367,11 +420,19 @@ def pca_projection(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
 
 
 def feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fea.feature_text(fea.feature_table(load_lines(spark, data_dir)))
+    lines = load_lines(
+        spark, data_dir, "material_type", "vendor_name", "gmp_compliance", "specification", "form",
+        "material_grade", "unit_price", "benchmark_price", "price_deviation_pct",
+        "quantity_ordered", "po_amount", "price_ts")
+    return fea.feature_text(fea.feature_table(lines))
 
 
 def record_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.record_embeddings(load_lines(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "material_type", "vendor_name", "gmp_compliance", "specification", "form",
+        "material_grade", "unit_price", "benchmark_price", "price_deviation_pct",
+        "quantity_ordered", "po_amount", "price_ts")
+    return sim.record_embeddings(lines)
 
 
 def _search_seeds(purchase: DataFrame) -> DataFrame:
@@ -417,17 +478,20 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 
 def spend_forecast(spark: SparkSession, data_dir: str, by: str | None = "vendor") -> DataFrame:
-    return fc.forecast_spend(load_lines(spark, data_dir), by)
+    return fc.forecast_spend(load_lines(
+        spark, data_dir, "vendor_name", "material_name", "price_ts", "po_amount"), by)
 
 
 # Supplier graph.
 
 def _edges(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
-    return gr.supplier_edges(load_lines(spark, data_dir), min_lines).checkpoint(eager=True)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name")
+    return gr.supplier_edges(lines, min_lines).checkpoint(eager=True)
 
 
 def supplier_edges(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
-    return gr.supplier_edges(load_lines(spark, data_dir), min_lines)
+    return gr.supplier_edges(load_lines(spark, data_dir, "material_name", "vendor_name"), min_lines)
 
 
 def supplier_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,15 +500,19 @@ def supplier_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strong_edges(spark: SparkSession, data_dir: str, min_weight: int = 10) -> DataFrame:
-    return gr.strong_edges(gr.supplier_edges(load_lines(spark, data_dir)), min_weight)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name")
+    return gr.strong_edges(gr.supplier_edges(lines), min_weight)
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gr.graph_summary(gr.supplier_edges(load_lines(spark, data_dir)))
+    return gr.graph_summary(gr.supplier_edges(load_lines(spark, data_dir, "material_name", "vendor_name")))
 
 
 def degree_centrality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return gr.degree_centrality(gr.supplier_edges(load_lines(spark, data_dir)), k)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name")
+    return gr.degree_centrality(gr.supplier_edges(lines), k)
 
 
 def betweenness_centrality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -468,7 +536,7 @@ def supplier_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.supplier_network(load_lines(spark, data_dir)).main
+    return pages.supplier_network(load_lines(spark, data_dir, "material_name", "vendor_name")).main
 
 
 # Ingest and corrections.
@@ -495,11 +563,16 @@ def derived_field_mismatch_counts(spark: SparkSession, data_dir: str, domain: st
 
 
 def price_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.holdout_errors(load_lines(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "material_type", "vendor_name", "gmp_compliance", "specification", "form",
+        "material_grade", "unit_price", "quantity_ordered", "price_ts")
+    return pr.holdout_errors(lines)
 
 
 def spend_forecast_tail(spark: SparkSession, data_dir: str, by: str | None = "vendor") -> DataFrame:
-    return fc.forecast_tail(fc.forecast_spend(load_lines(spark, data_dir), by))
+    lines = load_lines(
+        spark, data_dir, "vendor_name", "material_name", "price_ts", "po_amount")
+    return fc.forecast_tail(fc.forecast_spend(lines, by))
 
 
 def apply_record_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,7 +591,9 @@ def vendor_intelligence(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 
 def spend_optimizer(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
-    return pages.spend_optimizer(load_lines(spark, data_dir), threshold).main
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "price_deviation_pct", "po_amount")
+    return pages.spend_optimizer(lines, threshold).main
 
 
 def recommendation_agent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,31 +33,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def unique_lines(records: DataFrame) -> DataFrame:
+def unique_lines(records: DataFrame, *columns: str) -> DataFrame:
     """Each ``record_id`` once. Copies of a line are identical, so any copy will do.
 
-    One hash shuffle on ``record_id``; a key has at most a handful of copies, so
-    there is no skew here.
+    With ``columns`` the result holds only those and ``record_id``. Filters on
+    them then reach the Parquet scan, because they mean the same before and after
+    the copies go. One shuffle; a key has at most a handful of copies, so there
+    is no skew here.
     """
+    if columns:
+        return records.select(*dict.fromkeys(["record_id", *columns])).distinct()
     return records.dropDuplicates(["record_id"])
 
 
-def purchase_lines(records: DataFrame) -> DataFrame:
+def purchase_lines(records: DataFrame, *columns: str) -> DataFrame:
     """Unique lines with null or NaN prices, quantities, amounts and deviations as 0.
 
     This is the input most analyses start from: the dashboard and the SQL
     assistant both see these numbers, so averages and sums agree everywhere.
     """
-    filled = {
-        c: zero_if_missing(c).cast(t) for c, t in ZERO_FILLED.items()
-        if c in records.columns
-    }
-    return unique_lines(records).withColumns(filled)
+    unique = unique_lines(records, *columns)
+    filled = {c: zero_if_missing(c).cast(t) for c, t in ZERO_FILLED.items() if c in unique.columns}
+    return unique.withColumns(filled)
 
 
-def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`purchase_lines` of the ``price_records`` table."""
-    return purchase_lines(read_table(spark, data_dir, "price_records"))
+def load_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """:func:`purchase_lines` of the ``price_records`` table; name the columns that a query uses."""
+    return purchase_lines(read_table(spark, data_dir, "price_records"), *columns)
 
 
 # DuckDB: the same canonical lines, as a CTE that reference queries start from.
