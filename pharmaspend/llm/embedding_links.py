@@ -4,7 +4,8 @@ Vectors are compared within their label. Each label is split into shards of a
 bounded size, each shard gets one small-world graph, and each vector of the label
 searches every shard. Before its searches, a pair of shards audits a sample of
 vectors against all of the shard and widens the beam until enough of the true
-neighbours are found. Every link is verified by its cosine in double precision.
+neighbours are found; if no beam finds them, all vectors of the pair are compared.
+Every link is verified by its cosine in double precision.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from pharmaspend.llm.text import checkpointed
 
 SLACK = 1e-5  # single-precision error of a search
 AUDITED = 200
+NEAREST = 5
+WIDEST = 256  # a wider beam takes longer than comparing a shard's vectors one by one
+BLOCK = 256
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -40,45 +44,86 @@ def _graph_row(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"label": [first["label"]], "size": [first["size"]], "shard": [first["shard"]], "graph": [packed]})
 
 
-def beam_width(graph: NavigableGraph, queries: np.ndarray, least: float, recall: float) -> int:
-    """The smallest tried beam that finds ``recall`` of all true neighbours of the audited queries."""
-    sample = queries[:: max(1, len(queries) // AUDITED)].astype(np.float32)
-    true = (sample @ graph.vectors.T >= least).sum()
+def beam_width(graph: NavigableGraph, queries: np.ndarray, least: float, recall: float, own: bool) -> int | None:
+    """The smallest tried beam that finds ``recall`` of the audited queries' links, and of their nearest vectors.
+
+    The nearest vectors tell how well the graph is searched where links are rare.
+    ``own`` says that the queries are the graph's vectors, which don't count as
+    their own neighbours. None means that comparing all vectors is the better way:
+    no beam finds enough, or there are more links than a beam holds.
+    """
+    audited = np.arange(0, len(queries), max(1, len(queries) // AUDITED))
+    sample = queries[audited].astype(np.float32)
+    similar = sample @ graph.vectors.T
+    if own:
+        similar[np.arange(len(audited)), audited] = -np.inf
+    links = similar >= least
+    if links.sum() > WIDEST * len(audited):
+        return None
+    nearest = min(NEAREST, similar.shape[1])
+    floors = np.minimum(np.partition(similar, -nearest, axis=1)[:, -nearest], least)
+    near = (similar >= floors[:, None]) & (similar > -np.inf)
     width = 16
-    while width < len(graph.vectors) and sum(len(graph.within(q, least, width)) for q in sample) < recall * true:
+    while width <= WIDEST:
+        found = [graph.within(query, max(floor, -1.0) - SLACK, width) for query, floor in zip(sample, floors, strict=True)]
+        if all(sum(int(wanted[i, at].sum()) for i, at in enumerate(found)) >= recall * wanted.sum() for wanted in (links, near)):
+            return width
         width *= 2
-    return width
+    return None
+
+
+class _Forest:
+    """Links that connect what all links connect."""
+
+    def __init__(self, size: int):
+        self.root = np.arange(size)
+        self.links: list[tuple[int, int]] = []
+
+    def add(self, node: int, near: np.ndarray) -> None:
+        roots = self.root[near]
+        if (roots == self.root[node]).all():
+            return
+        others, at = np.unique(roots, return_index=True)
+        at = at[others != self.root[node]]
+        self.links += [(node, to) for to in near[at].tolist()]
+        merged = np.zeros(len(self.root), bool)
+        merged[others] = True
+        self.root[merged[self.root]] = self.root[node]
 
 
-def _pair_links(left: bytes, right: bytes | None, least: float, recall: float) -> tuple[np.ndarray, ...]:
+def _pair_links(left: bytes, right: bytes | None, least: float, recall: float) -> tuple[list, list]:
     """Link counts of two shards' vectors, and links that connect what all links connect."""
     ids, unit, graph = pickle.loads(left)
-    to_ids, to_unit = ids, unit
+    names, to_unit, first = ids, unit, 0
     if right is not None:
         to_ids, to_unit, graph = pickle.loads(right)
-    width = beam_width(graph, unit, least - SLACK, recall)
-    linked: dict[int, set[int]] = {}
-    for i, query in enumerate(unit.astype(np.float32)):
-        near = graph.within(query, least - SLACK, width)
-        for j in near[to_unit[near] @ unit[i] >= least].tolist():
-            if right is not None:
-                linked.setdefault(i, set()).add(len(ids) + j)
-                linked.setdefault(len(ids) + j, set()).add(i)
-            elif i != j:
-                linked.setdefault(i, set()).add(j)
-                linked.setdefault(j, set()).add(i)
-    names = ids if right is None else np.concatenate([ids, to_ids])
-    counts = [(names[i], len(near)) for i, near in linked.items()]
-    tree, open_nodes = [], set(linked)
-    while open_nodes:
-        queue = [open_nodes.pop()]
-        while queue:
-            at = queue.pop()
-            for to in linked[at] & open_nodes:
-                open_nodes.discard(to)
-                queue.append(to)
-                tree.append((names[at], names[to]))
-    return counts, tree
+        names, first = np.concatenate([ids, to_ids]), len(ids)
+    width = beam_width(graph, unit, least - SLACK, recall, right is None)
+    forest, counts = _Forest(len(names)), np.zeros(len(names), np.int64)
+    if width is None:
+        for start in range(0, len(unit), BLOCK):
+            linked = unit[start:start + BLOCK] @ to_unit.T >= least
+            if right is None:
+                linked[np.arange(len(linked)), np.arange(start, start + len(linked))] = False
+            else:
+                counts[first:] += linked.sum(axis=0)
+            counts[start:start + len(linked)] += linked.sum(axis=1)
+            for i in np.flatnonzero(linked.any(axis=1)).tolist():
+                forest.add(start + i, first + np.flatnonzero(linked[i]))
+    else:
+        pairs = [np.zeros(0, np.int64)]
+        for i, query in enumerate(unit.astype(np.float32)):
+            near = graph.within(query, least - SLACK, width)
+            near = first + near[to_unit[near] @ unit[i] >= least]
+            near = near[near != i]
+            if len(near):
+                forest.add(i, near)
+                pairs.append(np.minimum(near, i) * len(names) + np.maximum(near, i))
+        for side in np.divmod(np.unique(np.concatenate(pairs)), len(names)):
+            counts += np.bincount(side, minlength=len(names))
+    linked = np.flatnonzero(counts)
+    return (list(zip(names[linked].tolist(), counts[linked].tolist(), strict=True)),
+            [(int(names[a]), int(names[b])) for a, b in forest.links])
 
 
 def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import pickle
 import re
 
 import numpy as np
 from rows import ODD_TEXTS, documents, prose
 
-from pharmaspend.llm.embedding_links import embedding_links
+from pharmaspend.llm.embedding_links import _pair_links, embedding_links
+from pharmaspend.llm.hnsw import NavigableGraph
 from pharmaspend.llm.licenses import BASE_PHRASES, license_matches
 from pharmaspend.llm.source_mix import apportioned, mixed_documents, source_mix, source_targets
 from pharmaspend.llm.url_filter import UrlRule, url_verdicts
@@ -113,3 +115,25 @@ def test_embedding_links_match_all_pairs(spark):
         assert 0.98 * sum(map(len, linked.values())) <= found <= sum(map(len, linked.values()))
         assert [got[i]["component_id"] for i in range(len(rows))] == root
     assert embedding_links(frame.limit(0)).count() == 0
+
+
+class _Shortsighted(NavigableGraph):
+    """A graph whose searches find the query itself and nothing else."""
+
+    def within(self, query, least, width):
+        return np.flatnonzero(self.vectors @ query >= 1 - 1e-6)
+
+
+def test_rare_links_are_found_where_the_graph_misses_them():
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(400, 16))
+    vectors[1:5:2] = vectors[0:4:2] + 0.02 * draw.normal(size=(2, 16))
+    vectors[301] = vectors[101] + 0.02 * draw.normal(size=16)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pack = lambda ids: pickle.dumps((ids, unit[ids], _Shortsighted(unit[ids])))
+    ids = np.arange(400)
+    counts, tree = _pair_links(pack(ids), None, 0.98, 0.98)
+    assert sorted(counts) == [(i, 1) for i in (0, 1, 2, 3, 101, 301)]
+    assert sorted(map(sorted, tree)) == [[0, 1], [2, 3], [101, 301]]
+    counts, tree = _pair_links(pack(ids[:200]), pack(ids[200:]), 0.98, 0.98)
+    assert (sorted(counts), tree) == ([(101, 1), (301, 1)], [(101, 301)])
