@@ -1,11 +1,12 @@
 """Near-duplicate embeddings: a navigable graph per shard, exact cosines, connected links.
 
-Vectors are compared within their label. Each label is split into shards of a
-bounded size, each shard gets one small-world graph, and each vector of the label
-searches every shard. Before its searches, a pair of shards audits a sample of
-vectors against all of the shard and widens the beam until enough of the true
-neighbours are found; if no beam finds them, all vectors of the pair are compared.
-Every link is verified by its cosine in double precision.
+Vectors are compared within their label. Equal vectors of a label are one node with
+a number of copies, so they can't crowd each other out of a graph. The nodes of
+each label are split into shards of a bounded size, each shard gets one small-world
+graph, and each node of the label searches every shard. Before its searches, a pair
+of shards audits a sample of vectors against all of the shard and widens the beam
+until enough of the true neighbours are found; if no beam finds them, all vectors of
+the pair are compared. Every link is verified by its cosine in double precision.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pharmaspend.llm.text import checkpointed
 SLACK = 1e-5  # single-precision error of a search
 AUDITED = 200
 NEAREST = 5
-WIDEST = 256  # a wider beam takes longer than comparing a shard's vectors one by one
+WIDEST = 32  # a wider beam takes longer than comparing all vectors of a shard
 BLOCK = 256
 
 
@@ -35,11 +36,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _graph_row(members: pd.DataFrame) -> pd.DataFrame:
-    """One shard as one row: its identifiers, unit vectors and graph."""
-    members = members.drop_duplicates("id").sort_values("id")
+    """One shard as one row: its identifiers, numbers of copies, unit vectors and graph."""
+    members = members.sort_values("id")
     unit = _unit(np.stack(members["vector"].to_numpy()).astype(np.float64))
     order = np.random.default_rng(len(unit)).permutation(len(unit))
-    packed = pickle.dumps((members["id"].to_numpy()[order], unit[order], NavigableGraph(unit[order])), protocol=5)
+    ids, copies = (members[name].to_numpy()[order] for name in ("id", "copies"))
+    packed = pickle.dumps((ids, copies, unit[order], NavigableGraph(unit[order])), protocol=5)
     first = members.iloc[0]
     return pd.DataFrame({"label": [first["label"]], "size": [first["size"]], "shard": [first["shard"]], "graph": [packed]})
 
@@ -92,11 +94,11 @@ class _Forest:
 
 
 def _pair_links(left: bytes, right: bytes | None, least: float, recall: float) -> tuple[list, list]:
-    """Link counts of two shards' vectors, and links that connect what all links connect."""
-    ids, unit, graph = pickle.loads(left)
-    names, to_unit, first = ids, unit, 0
+    """Link counts of two shards' nodes, all copies counted, and links that connect what all links connect."""
+    ids, copies, unit, graph = pickle.loads(left)
+    names, to_unit, to_copies, first = ids, unit, copies, 0
     if right is not None:
-        to_ids, to_unit, graph = pickle.loads(right)
+        to_ids, to_copies, to_unit, graph = pickle.loads(right)
         names, first = np.concatenate([ids, to_ids]), len(ids)
     width = beam_width(graph, unit, least - SLACK, recall, right is None)
     forest, counts = _Forest(len(names)), np.zeros(len(names), np.int64)
@@ -106,8 +108,8 @@ def _pair_links(left: bytes, right: bytes | None, least: float, recall: float) -
             if right is None:
                 linked[np.arange(len(linked)), np.arange(start, start + len(linked))] = False
             else:
-                counts[first:] += linked.sum(axis=0)
-            counts[start:start + len(linked)] += linked.sum(axis=1)
+                counts[first:] += copies[start:start + BLOCK] @ linked
+            counts[start:start + len(linked)] += linked @ to_copies
             for i in np.flatnonzero(linked.any(axis=1)).tolist():
                 forest.add(start + i, first + np.flatnonzero(linked[i]))
     else:
@@ -119,8 +121,10 @@ def _pair_links(left: bytes, right: bytes | None, least: float, recall: float) -
             if len(near):
                 forest.add(i, near)
                 pairs.append(np.minimum(near, i) * len(names) + np.maximum(near, i))
-        for side in np.divmod(np.unique(np.concatenate(pairs)), len(names)):
-            counts += np.bincount(side, minlength=len(names))
+        low, high = np.divmod(np.unique(np.concatenate(pairs)), len(names))
+        times = copies if right is None else np.concatenate([copies, to_copies])
+        np.add.at(counts, low, times[high])
+        np.add.at(counts, high, times[low])
     linked = np.flatnonzero(counts)
     return (list(zip(names[linked].tolist(), counts[linked].tolist(), strict=True)),
             [(int(names[a]), int(names[b])) for a, b in forest.links])
@@ -144,34 +148,45 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     sound = (rows.where("id is not null and label is not null and size(vector) > 0")
              .where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
              .withColumn("size", F.size("vector")))
-    shards = (sound.groupBy("label", "size").count()
+    members = sound.groupBy("label", "size", "id").agg(F.min("vector").alias("vector"))
+    nodes = checkpointed(members.groupBy("label", "size", "vector").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    shards = (nodes.groupBy("label", "size").count()
               .select("label", "size", F.ceil(F.col("count") / shard_rows).alias("shards")))
     kind = dict(rows.dtypes)["label"]
     graphs = checkpointed(
-        sound.join(shards, ["label", "size"])
+        nodes.join(shards, ["label", "size"])
         .withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
-        .select("label", "size", "shard", "id", "vector")
+        .select("label", "size", "shard", "id", "copies", "vector")
         .groupBy("label", "size", "shard").applyInPandas(
             _graph_row, f"label {kind}, size int, shard bigint, graph binary"))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch.column(0), batch.column(1), strict=True):
+            for label, size, left, right in zip(*batch.columns, strict=True):
                 counts, tree = _pair_links(left.as_py(), right.as_py(), least_cosine, recall)
-                found = [(a, n, None) for a, n in counts] + [(a, 0, b) for a, b in tree]
+                found = [(a, n, None) for a, n in counts] + [(a, None, b) for a, b in tree]
                 if found:
+                    sides = [pa.array(side, pa.int64()) for side in zip(*found, strict=True)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["id", "n_links", "to"])
+                        [pa.array([label.as_py()] * len(found), label.type), pa.array([size.as_py()] * len(found), size.type), *sides],
+                        ["label", "size", "id", "n_links", "to"])
 
     other = graphs.select("label", "size", F.col("shard").alias("other"), F.col("graph").alias("right"))
-    own = graphs.select(F.col("graph").alias("left"), F.lit(None).cast("binary").alias("right"), "label", "shard", F.col("shard").alias("other"))
+    own = graphs.select("label", "size", F.col("graph").alias("left"), F.lit(None).cast("binary").alias("right"), "shard", F.col("shard").alias("other"))
     pairs = own.unionByName(
         graphs.withColumnRenamed("graph", "left").join(other, ["label", "size"]).where("shard < other")
-        .select("left", "right", "label", "shard", "other"))
-    found = checkpointed(pairs.repartition("label", "shard", "other").select("left", "right")
-                         .mapInArrow(searched, "id bigint, n_links bigint, to bigint"))
-    counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    groups = connected_components(found.where("to is not null"), "id", "to")
+        .select("label", "size", "left", "right", "shard", "other"))
+    found = checkpointed(pairs.repartition("label", "shard", "other").select("label", "size", "left", "right")
+                         .mapInArrow(searched, f"label {kind}, size int, id bigint, n_links bigint, to bigint"))
+    outside = found.where("to is null").groupBy("label", "size", "id").agg(F.sum("n_links").alias("outside"))
+    counted = (nodes.join(outside, ["label", "size", "id"], "left")
+               .withColumn("n_links", F.col("copies") - 1 + F.coalesce("outside", F.lit(0))).where("n_links > 0")
+               .select("label", "size", "vector", F.col("id").alias("node"), "n_links"))
+    linked = checkpointed(members.join(counted, ["label", "size", "vector"]).select("id", "node", "n_links"))
+    groups = connected_components(
+        found.where("to is not null").select("id", "to").union(linked.where("id <> node").select("id", "node")), "id", "to")
+    counts = linked.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     linked = counts.join(groups, counts["id"] == groups["node"]).select(F.col("id").alias("linked_id"), "n_links", "component")
     return (rows.select("id").join(linked, F.col("id") == F.col("linked_id"), "left")
             .select("id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),

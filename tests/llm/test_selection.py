@@ -130,10 +130,25 @@ def test_rare_links_are_found_where_the_graph_misses_them():
     vectors[1:5:2] = vectors[0:4:2] + 0.02 * draw.normal(size=(2, 16))
     vectors[301] = vectors[101] + 0.02 * draw.normal(size=16)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    pack = lambda ids: pickle.dumps((ids, unit[ids], _Shortsighted(unit[ids])))
+    pack = lambda ids: pickle.dumps((ids, np.ones_like(ids), unit[ids], _Shortsighted(unit[ids])))
     ids = np.arange(400)
     counts, tree = _pair_links(pack(ids), None, 0.98, 0.98)
     assert sorted(counts) == [(i, 1) for i in (0, 1, 2, 3, 101, 301)]
     assert sorted(map(sorted, tree)) == [[0, 1], [2, 3], [101, 301]]
     counts, tree = _pair_links(pack(ids[:200]), pack(ids[200:]), 0.98, 0.98)
     assert (sorted(counts), tree) == ([(101, 1), (301, 1)], [(101, 301)])
+
+
+def test_all_copies_of_a_vector_are_linked(spark):
+    draw = np.random.default_rng(0)
+    common, near = draw.normal(size=16), 0.01 * draw.normal(size=16)
+    vectors = [common] * 600 + [common + near] * 3 + list(draw.normal(size=(300, 16)))
+    place = draw.permutation(len(vectors)).tolist()
+    frame = spark.createDataFrame([(i, v.tolist(), "a") for i, v in zip(place, vectors, strict=True)]
+                                  + [(place[0], [1.0] * 16, "b"), (2000, [1.0] * 16, "b")],
+                                  "vec_id bigint, embedding array<double>, label string")
+    got = {r["id"]: (r["n_links"], r["component_id"]) for r in embedding_links(frame).collect()}
+    first = min(place[:603])
+    assert {got[i] for i in place[1:603]} == {(602, first)}
+    assert (got[place[0]], got[2000]) == ((603, first), (1, first))
+    assert all(got[i] == (0, i) for i in place[603:])
