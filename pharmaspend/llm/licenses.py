@@ -1,10 +1,10 @@
 """Licence detection with ordered signature rules.
 
-A text becomes its lower-case words. Each rule has a keyword, the first word of
-what it looks for; only where a keyword stands are that keyword's patterns tried,
-on the few words that follow. Of the patterns that match at one place the longest
+A text becomes its lower-case words. The keywords of a rule are all words that its
+pattern can start with; only where a keyword stands are that keyword's patterns
+tried, on the few words that follow. Of the patterns that match at one place the longest
 wins, then the one with the highest priority; a match that lies inside an earlier
-one is suppressed. Texts without any licence marker skip the search.
+one is suppressed.
 
 Everything is one expression over a row: nothing is shuffled, and a text's rows
 never leave their task.
@@ -24,16 +24,12 @@ from pharmaspend.llm.text import lower_ascii, whole_text
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The longest stretch of words that a rule looks at.
 REACH = 24
-# A text without one of these can't match any rule.
-MARKERS = ("licen", "spdx", "cc", "copyright", "copyleft", "gnu", "gpl", "commons", "domain", "permission",
-           "redistribution", "warranty", "proprietary", "rights")
 
 
 @dataclass(frozen=True)
 class LicenseRule:
-    """A pattern over space-joined words; its first word is the keyword."""
+    """A pattern over space-joined words."""
 
-    keyword: str
     pattern: str
     label: str
     priority: int
@@ -114,23 +110,23 @@ NAMES = {
 
 # Sentences that grant a licence, name it in a tag, or link to it; {} stands for a name.
 GRANTS = (
-    ("licensed", r"licen[cs]ed under (?:the )?(?:terms of the )?{}", 3),
-    ("released", r"released under (?:the )?(?:terms of the )?{}", 3),
-    ("distributed", r"distributed under (?:the )?(?:terms of the )?{}", 3),
-    ("available", r"available under (?:the )?(?:terms of the )?{}", 3),
-    ("spdx", r"spdx licen[cs]e identifier {}", 4),
+    (r"licen[cs]ed under (?:the )?(?:terms of the )?{}", 3),
+    (r"released under (?:the )?(?:terms of the )?{}", 3),
+    (r"distributed under (?:the )?(?:terms of the )?{}", 3),
+    (r"available under (?:the )?(?:terms of the )?{}", 3),
+    (r"spdx licen[cs]e identifier {}", 4),
 )
 
 # Wordings of licences that don't name themselves, and marks of closed works.
 WORDINGS = (
-    ("permission", r"permission is hereby granted free of charge to any person obtaining a copy", "mit", 2),
-    ("permission", r"permission to use copy modify and or distribute this software for any purpose", "isc", 2),
-    ("redistribution", r"redistribution and use in source and binary forms with or without modification", "bsd", 2),
-    ("this", r"this is free and unencumbered software released into the public domain", "unlicense", 2),
-    ("this", r"this program is free software you can redistribute it", "gpl", 2),
-    ("public", r"public domain", "public-domain", 1),
-    ("all", r"all rights reserved", "all-rights-reserved", 1),
-    ("proprietary", r"proprietary and confidential", "proprietary", 1),
+    (r"permission is hereby granted free of charge to any person obtaining a copy", "mit", 2),
+    (r"permission to use copy modify and or distribute this software for any purpose", "isc", 2),
+    (r"redistribution and use in source and binary forms with or without modification", "bsd", 2),
+    (r"this is free and unencumbered software released into the public domain", "unlicense", 2),
+    (r"this program is free software you can redistribute it", "gpl", 2),
+    (r"public domain", "public-domain", 1),
+    (r"all rights reserved", "all-rights-reserved", 1),
+    (r"proprietary and confidential", "proprietary", 1),
 )
 
 
@@ -138,22 +134,51 @@ def _label(name: str) -> str:
     return name.removesuffix("-short").removesuffix("-long")
 
 
+def first_words(pattern: str) -> set[str]:
+    """Every word that a match of the pattern can start with.
+
+    Up to its first blank a pattern may hold plain characters, sets like ``[cs]``,
+    groups like ``(?:a|b)``, and ``?`` after any of them.
+    """
+    def extended(texts: set[str], at: int) -> tuple[set[str], int]:
+        begun, found = texts, set()
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, texts, at = found | texts, begun, at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                more, at = extended(texts, at + 3)
+            else:
+                end = pattern.index("]", at) if pattern[at] == "[" else at
+                chars = pattern[at:end + 1].strip("[]")
+                if not chars.replace(" ", "a").isalnum() and any(" " not in text for text in texts):
+                    raise ValueError(f"can't tell the first words of {pattern!r}")
+                more, at = {text if " " in text else text + char for text in texts for char in chars}, end
+            at += 1
+            if pattern[at:at + 1] == "?":
+                more, at = more | texts, at + 1
+            texts = more
+        return found | texts, at
+
+    return {text.partition(" ")[0] for text in extended({""}, 0)[0]}
+
+
 def license_rules() -> list[LicenseRule]:
     """All rules: base phrases, names, every grant of every name, and wordings."""
-    rules = [LicenseRule(phrase.split()[0], phrase, label, 0, True) for phrase, label in BASE_PHRASES.items()]
+    rules = [LicenseRule(phrase, label, 0, True) for phrase, label in BASE_PHRASES.items()]
     for name, pattern in NAMES.items():
-        first = pattern.partition(" ")[0].partition("(")[0].rstrip("?")
-        rules.append(LicenseRule(first, pattern, _label(name), 1))
-        rules += [LicenseRule(keyword, grant.format(pattern), _label(name), priority) for keyword, grant, priority in GRANTS]
-    return rules + [LicenseRule(keyword, pattern, label, priority) for keyword, pattern, label, priority in WORDINGS]
+        rules.append(LicenseRule(pattern, _label(name), 1))
+        rules += [LicenseRule(grant.format(pattern), _label(name), priority) for grant, priority in GRANTS]
+    return rules + [LicenseRule(pattern, label, priority) for pattern, label, priority in WORDINGS]
 
 
 def _hits(words: Column, rules: list[LicenseRule]) -> Column:
     """Every match as ``start``, ``length`` in words, ``priority``, ``label`` and ``base``, by place."""
     by_keyword: dict[str, list[dict]] = {}
     for rule in rules:
-        by_keyword.setdefault(rule.keyword, []).append(
-            {"pattern": f"^(?:{rule.pattern})(?= |$)", "label": rule.label, "priority": rule.priority, "base": rule.base})
+        for keyword in first_words(rule.pattern):
+            by_keyword.setdefault(keyword, []).append(
+                {"pattern": f"^(?:{rule.pattern})(?= |$)", "label": rule.label, "priority": rule.priority, "base": rule.base})
     table = F.from_json(F.lit(json.dumps(by_keyword)),
                         "map<string, array<struct<pattern: string, label: string, priority: int, base: boolean>>>")
     places = F.filter(F.transform(words, lambda word, i: F.struct(i.alias("at"), word.alias("word"))),
@@ -182,13 +207,10 @@ def license_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     lowered = lower_ascii(whole_text(text_col))
     words = F.filter(F.split("lowered", BREAKS), lambda word: word != "")
-    marked = F.lit(False)
-    for marker in MARKERS:
-        marked = marked | F.contains(F.col("lowered"), F.lit(marker))
     hits = _hits(F.col("words"), rules or license_rules())
     rows = (docs.select(F.col(id_col).alias("id"), lowered.alias("lowered"))
-            .select("id", words.alias("words"), marked.alias("marked"))
-            .select("id", F.size("words").cast("bigint").alias("n_words"), F.when(F.col("marked"), hits).alias("hits")))
+            .select("id", words.alias("words"))
+            .select("id", F.size("words").cast("bigint").alias("n_words"), hits.alias("hits")))
     base = F.transform(F.filter("hits", lambda hit: hit["base"]), lambda hit: F.struct(
         hit["start"].cast("bigint").alias("start"), hit["label"].alias("label")))
     ranked = F.array_sort(F.transform(F.filter("hits", lambda hit: ~hit["base"]), lambda hit: F.struct(
@@ -199,8 +221,7 @@ def license_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     outer = F.filter("firsts", lambda hit, i: ~F.exists(
         F.slice("firsts", F.greatest(i - REACH + 1, F.lit(1)), F.least(i, F.lit(REACH))),
         lambda other: other["start"] - other["shorter"] >= hit["start"] - hit["shorter"]))
-    none = F.array()
-    return (rows.select("id", "n_words", F.coalesce(base, none).alias("base"), F.coalesce(ranked, none).alias("ranked"))
+    return (rows.select("id", "n_words", base.alias("base"), ranked.alias("ranked"))
             .select("id", "n_words", "base", firsts.alias("firsts"))
             .select("id", "n_words", "base", F.transform(outer, lambda hit: F.struct(
                 hit["start"].cast("bigint").alias("start"), (-hit["shorter"]).alias("length"),

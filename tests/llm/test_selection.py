@@ -11,7 +11,7 @@ from rows import ODD_TEXTS, documents, prose
 
 from pharmaspend.llm.embedding_links import _pair_links, embedding_links
 from pharmaspend.llm.hnsw import NavigableGraph
-from pharmaspend.llm.licenses import BASE_PHRASES, license_matches
+from pharmaspend.llm.licenses import BASE_PHRASES, license_matches, license_rules
 from pharmaspend.llm.source_mix import apportioned, mixed_documents, source_mix, source_targets
 from pharmaspend.llm.url_filter import UrlRule, url_verdicts
 
@@ -36,6 +36,23 @@ def test_longer_and_more_explicit_matches_suppress_those_inside(spark):
     assert got == [[(0, "apache-2.0")], [(0, "cc-by-sa")], [(0, "all-rights-reserved")]]
 
 
+def _example(pattern, full):
+    """The longest or the shortest text of a pattern."""
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)(\??)", lambda m: m[1] if full or not m[2] else "", pattern)
+    return re.sub(r"(.)\?", r"\1" if full else "", re.sub(r"\[(.).*?\]", r"\1", pattern))
+
+
+def test_every_rule_finds_its_own_wording(spark):
+    texts = [_example(rule.pattern, full) for rule in license_rules() if not rule.base for full in (True, False)]
+    texts += ["BSD-3-Clause", "Apache 2.0", "WTFPL", "GPLv2", "(GPLv3)"]
+    got = {r["id"]: [(m["start"], m["length"], m["label"]) for m in r["matches"]]
+           for r in license_matches(documents(spark, texts)).collect()}
+    short = len(texts) - 5
+    assert [text for i, text in enumerate(texts[:short]) if [m[:2] for m in got[i]] != [(0, len(text.split()))]] == []
+    assert [got[i][0][2] for i in range(short, len(texts))] == ["bsd-3-clause", "apache-2.0", "wtfpl", "gpl-2.0", "gpl-3.0"]
+
+
 def _targets(sizes):
     weights = {name: 1 + i % 3 for i, name in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
     capped, total = {}, sum(sizes.values())
