@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pharmaspend.llm.embedding_links import embedding_links
 from pharmaspend.llm.exact_dedup import exact_duplicates
+from pharmaspend.llm.hard_negatives import hard_negatives
 from pharmaspend.llm.licenses import license_matches
 from pharmaspend.llm.pieces import encoded_pieces
 from pharmaspend.llm.simhash import near_duplicates
@@ -115,3 +116,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays for each text."""
     return exact_duplicates(read_table(spark, data_dir, "documents")).select(
         F.col("row.doc_id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Components are rounded down to whole 256ths, so scores are exact. Every
+    seventh vector moves on to the next of the ten labels, which puts close
+    vectors under different labels.
+    """
+    whole = lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256))
+    rows = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", whole).alias("embedding"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"))
+    return hard_negatives(rows, F.col("vec_id") % 100 == 0).withColumns(
+        {score: F.col(score).cast("bigint") for score in ("positive_score", "negative_score")})
