@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pharmaspend.llm.collocations import collocations
 from pharmaspend.llm.embedding_links import embedding_links
 from pharmaspend.llm.exact_dedup import exact_duplicates
 from pharmaspend.llm.hard_negatives import hard_negatives
@@ -131,3 +132,8 @@ def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"))
     return hard_negatives(rows, F.col("vec_id") % 100 == 0).withColumns(
         {score: F.col(score).cast("bigint") for score in ("positive_score", "negative_score")})
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
