@@ -13,6 +13,7 @@ from pharmaspend.llm.embedding_links import embedding_links
 from pharmaspend.llm.exact_dedup import exact_duplicates
 from pharmaspend.llm.hard_negatives import hard_negatives
 from pharmaspend.llm.licenses import license_matches
+from pharmaspend.llm.personal_data import FORMS, personal_data
 from pharmaspend.llm.pieces import encoded_pieces
 from pharmaspend.llm.simhash import near_duplicates
 from pharmaspend.llm.source_mix import source_mix
@@ -137,3 +138,17 @@ def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     return collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: how much of each kind, and where.
+
+    Spans read ``kind:start:end``. ``base_sha256`` is taken of those found by
+    pattern, ``spans`` also lists the words that give an entity away.
+    """
+    found = personal_data(read_table(spark, data_dir, "documents"))
+    written = lambda spans: F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    count = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, FORMS), F.sha2(F.array_join(written("base"), ","), 256).alias("base_sha256"),
+        F.array_join(written(F.concat("base", "terms")), ",").alias("spans"))
