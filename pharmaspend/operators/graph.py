@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmaspend.functions.ranking import rank_key, ranked, ranked_top_k
-from pharmaspend.session import checkpoint_dir
+from pharmaspend.session import checkpoint_dir, stored
 
 
 def supplier_edges(lines: DataFrame, min_lines: int = 3) -> DataFrame:
@@ -256,61 +256,72 @@ def diameter(edges: DataFrame, paths: DataFrame | None = None) -> DataFrame:
                         F.when(connected, F.col("_ecc")).cast("bigint").alias("diameter"))
 
 
-def communities(edges: DataFrame, patience: int = 2) -> DataFrame:
-    """Greedy modularity communities, merged in parallel rounds.
+def _proposed_moves(links: DataFrame, homes: DataFrame, total: float, turn: int) -> DataFrame:
+    """``node, comm, k, inside, into``: where each node is, its links there, and where it had better go.
 
-    Merging communities a and b changes modularity by
-    ``e(a, b) / m - d(a) d(b) / (2 m^2)`` (m edges, d summed degrees). In each
-    round a hashed half of the communities stays, and every other one joins the
-    staying neighbour with the best positive gain, so a hub takes in many
-    neighbours at once. A round that doesn't raise modularity is undone; rounds
-    stop when no gain is positive or ``patience`` rounds in a row were undone.
-    Returns ``community`` (1 = largest), ``size`` and sorted ``members`` as
-    ``kind:name`` keys.
+    Another hashed half of the nodes may move in each turn, and only to communities
+    where a staying node links to them, so that two nodes don't swap places.
     """
-    adj = _checkpointed(adjacency(edges))
-    m = adj.count() / 2.0
-    degree = adj.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
-
-    def measured(assign: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float]:
-        """An assignment with its edge counts between communities, their degrees, and its modularity."""
-        sides = assign.select(F.col("node").alias("src"), F.col("comm").alias("ca"))
-        # Adjacency holds both directions, so an ordered pair (ca, cb) counts each edge once.
-        pairs = _checkpointed(
-            adj.join(sides, "src").join(sides.toDF("dst", "cb"), "dst")
-            .groupBy("ca", "cb").agg(F.count(F.lit(1)).cast("double").alias("e")))
-        weights = _checkpointed(assign.groupBy("comm").agg(F.sum("deg").cast("double").alias("d")))
-        inside = pairs.where("ca = cb").agg(F.sum("e")).first()[0] or 0.0
-        return assign, pairs, weights, inside / (2 * m) - weights.agg(F.sum(F.col("d") * F.col("d"))).first()[0] / (4 * m * m)
-
-    assign = _checkpointed(degree.select("node", F.col("node").alias("comm"), "deg"))
-    turn = undone = 0
-    kept = measured(assign) if m else None
-    while kept and undone < patience:
-        assign, pairs, weights, reached = kept
-        turn += 1
-        gains = (pairs.where("ca <> cb").join(weights.toDF("ca", "da"), "ca").join(weights.toDF("cb", "db"), "cb")
-                 .withColumn("gain", F.col("e") / m - F.col("da") * F.col("db") / (2.0 * m * m))
-                 .where(F.col("gain") > 0))
-        stays = lambda comm: F.pmod(F.xxhash64(comm, F.lit(turn)), F.lit(2)) == 0
-        joins = _checkpointed(gains.where(~stays("ca") & stays("cb")).groupBy("ca").agg(
-            F.max(F.struct(rank_key("gain").alias("g"), F.xxhash64("cb").alias("t"), F.col("cb").alias("into")))
-            .alias("_b")).select(F.col("ca").alias("comm"), "_b.into"))
-        if joins.isEmpty():
-            if gains.isEmpty():
-                break
-            continue
-        moved = measured(_checkpointed(assign.join(joins, "comm", "left").select(
-            "node", F.coalesce("into", "comm").alias("comm"), "deg")))
-        if moved[3] > reached:
-            kept, undone = moved, 0
-        else:
-            undone += 1
-    assign = kept[0] if kept else assign
-    grouped = assign.groupBy("comm").agg(F.count(F.lit(1)).alias("size"),
-                                         F.sort_array(F.collect_list("node")).alias("members"))
-    return ranked(grouped, [F.desc("size"), F.asc("comm")], "community").select(
-        "community", "size", "members")
+    moves = lambda node: F.pmod(F.xxhash64(node, F.lit(turn)), F.lit(2)) == 0
+    sizes = homes.groupBy("comm").agg(F.sum("k").alias("d"))
+    other = F.col("src") != F.col("dst")
+    near = (links.join(homes.select(F.col("node").alias("dst"), F.col("comm").alias("to")), "dst")
+            .groupBy("src", "to").agg(F.sum("w").alias("linked"), F.coalesce(F.sum(F.when(other, F.col("w"))), F.lit(0.0)).alias("e"),
+                                      F.max(other & ~moves("dst")).alias("firm")))
+    # What a community is worth to a node: its links there, less those expected by chance.
+    worth = F.col("e") - F.col("k") * (F.col("d") - F.when(F.col("to") == F.col("comm"), F.col("k")).otherwise(0.0)) / total
+    at_home = F.col("to") == F.col("comm")
+    weighed = (near.join(sizes.withColumnRenamed("comm", "to"), "to").join(homes.withColumnRenamed("node", "src"), "src")
+               .withColumn("worth", worth).groupBy(F.col("src").alias("node"), "comm", "k").agg(
+                   F.max(F.when(~at_home & F.col("firm") & moves("src"), F.struct(
+                       rank_key("worth").alias("worth"), F.xxhash64("to").alias("tie"), "to"))).alias("best"),
+                   F.max(F.when(at_home, F.col("worth"))).alias("own"),
+                   F.coalesce(F.sum(F.when(at_home, F.col("linked"))), F.lit(0.0)).alias("inside")))
+    alone = -F.col("k") * (F.col("d") - F.col("k")) / total
+    better = F.col("best.worth") > F.coalesce("own", alone) + 1e-6
+    return weighed.join(sizes, "comm").select(
+        "node", "comm", "k", "inside", F.when(better, F.col("best.to")).otherwise(F.col("comm")).alias("into"))
+
+
+def _settled(links: DataFrame, total: float, patience: int, least_gain: float) -> tuple[DataFrame, bool]:
+    """``node, comm`` after single moves no longer raise the modularity, and whether any did."""
+    homes = links.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k")).withColumn("comm", F.col("node"))
+    best, reached, turn, since, idle = None, float("-inf"), 0, 0, 0
+    while since < patience and idle < 2:
+        step = stored(_proposed_moves(links, homes, total, turn))
+        inside, moving = step.agg(F.sum("inside"), F.count_if(F.col("into") != F.col("comm"))).first()
+        squares = step.groupBy("comm").agg(F.sum("k").alias("d")).agg(F.sum(F.col("d") * F.col("d"))).first()[0]
+        now = inside / total - squares / total ** 2
+        since = 0 if now > reached + least_gain else since + 1
+        if now > reached + 1e-9:
+            best, reached, raised = step.select("node", "comm"), now, turn > 0
+        turn, idle = turn + 1, 0 if moving else idle + 1
+        homes = step.select("node", F.col("into").alias("comm"), "k")
+    return best, raised
+
+
+def communities(edges: DataFrame, patience: int = 2, least_gain: float = 0.003) -> DataFrame:
+    """Communities of high modularity, by moving nodes and merging what they form (Blondel and others, 2008).
+
+    Nodes move, half of them at a time, to the neighbouring community that raises
+    the modularity most. Together such moves can lower it, so the best state counts,
+    and ``patience`` turns that gain less than ``least_gain`` end the level. Each community then
+    becomes one node of a smaller graph, and the moves start again, until nothing
+    gets better. Returns ``community``
+    (1 = largest), ``size`` and sorted ``members`` as ``kind:name`` keys.
+    """
+    links = stored(adjacency(edges).withColumn("w", F.lit(1.0)))
+    total = links.agg(F.sum("w")).first()[0]
+    homes = node_keys(edges).select("node", F.col("node").alias("comm"))
+    raised = total is not None
+    while raised:
+        level, raised = _settled(links, total, patience, least_gain)
+        if raised:
+            homes = stored(homes.join(level.toDF("comm", "into"), "comm").select("node", F.col("into").alias("comm")))
+            links = stored(links.join(level.toDF("src", "a"), "src").join(level.toDF("dst", "b"), "dst")
+                           .groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("w").alias("w")))
+    grouped = homes.groupBy("comm").agg(F.count(F.lit(1)).alias("size"), F.sort_array(F.collect_list("node")).alias("members"))
+    return ranked(grouped, [F.desc("size"), F.asc("comm")], "community").select("community", "size", "members")
 
 
 def modularity(edges: DataFrame, membership: DataFrame) -> float:

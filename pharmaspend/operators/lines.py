@@ -233,7 +233,7 @@ CHECKED_FIELDS = [
 ]
 
 
-def derived_field_check(unique: DataFrame, domain: str = ".com") -> DataFrame:
+def derived_field_check(unique: DataFrame, domain: str = ".example") -> DataFrame:
     """Recompute deviations, tier, amount and portal link from inputs; list disagreeing columns.
 
     Inputs are used as stored: a null or NaN input, or a zero divisor, gives a

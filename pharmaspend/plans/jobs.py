@@ -325,7 +325,7 @@ def inventory_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.inventory_gaps(_unique(spark, data_dir))
 
 
-def derived_field_check(spark: SparkSession, data_dir: str, domain: str = ".com") -> DataFrame:
+def derived_field_check(spark: SparkSession, data_dir: str, domain: str = ".example") -> DataFrame:
     return ln.derived_field_check(_unique(spark, data_dir), domain)
 
 
@@ -558,7 +558,7 @@ def negotiation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.negotiation_quarantine(read_table(spark, data_dir, "negotiation_replies"))
 
 
-def derived_field_mismatch_counts(spark: SparkSession, data_dir: str, domain: str = ".com") -> DataFrame:
+def derived_field_mismatch_counts(spark: SparkSession, data_dir: str, domain: str = ".example") -> DataFrame:
     return ln.mismatch_counts(ln.derived_field_check(_unique(spark, data_dir), domain))
 
 

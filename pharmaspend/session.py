@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock timestamps, adaptive execution with
 # skew-join splitting, and Arrow transfer for the few pandas-backed steps.
@@ -42,3 +44,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it from there.
+
+    Like a checkpoint this cuts the lineage, but Spark then plans with the size of
+    the files. A checkpoint keeps the estimate of the plan that made it, and in a loop
+    of joins those estimates multiply until they no longer fit into memory.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -84,7 +84,7 @@ def test_derived_field_check(spark):
     rows = [
         {"unit_price": 110.0, "benchmark_price": 100.0, "price_deviation_pct": 10.0, "price_tier": "High",
          "quantity_ordered": 2, "po_amount": 220.0, "portal_name": "Lab Hub", "material_name": "Citric Acid",
-         "portal_link": "https://labhub.com/Citric_Acid", "portal_price": 100.0, "portal_deviation_pct": 10.0},
+         "portal_link": "https://labhub.example/Citric_Acid", "portal_price": 100.0, "portal_deviation_pct": 10.0},
         {"unit_price": 110.0, "benchmark_price": 0.0, "price_deviation_pct": 3.0, "price_tier": "Low",
          "quantity_ordered": 2, "po_amount": 999.0},
     ]
