@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ DECISION_COLUMNS = ["record_id", "vendor_name", "material_name", "price_deviatio
                     "approval_notes"]
 
 
+def _with_evidence(lines: DataFrame, verdicts: DataFrame | None) -> DataFrame:
+    """Lines with what the rules look at: ``_vendor_lines``, ``vendor_rating`` and ``_verdict``."""
+    ratings = vendor_rating(lines).select("vendor_name", F.col("line_count").alias("_vendor_lines"),
+                                          "vendor_rating")
+    decided = lines.join(ratings, "vendor_name", "left")
+    if verdicts is None:
+        return decided.withColumn("_verdict", F.lit(None).cast("string"))
+    return decided.join(verdicts.select("record_id", F.col("recommendation").alias("_verdict")), "record_id", "left")
+
+
 def decide_lines(lines: DataFrame, verdicts: DataFrame | None = None,
                  max_deviation: float = 15.0, max_quantity: int = 1000, min_lines: int = 3,
                  min_rating: float = 3.5, flag_new: bool = True) -> DataFrame:
@@ -36,14 +47,7 @@ def decide_lines(lines: DataFrame, verdicts: DataFrame | None = None,
     vendor joined back to the lines; adaptive execution broadcasts that table
     when its measured size allows, and splits the hot vendor's partition when not.
     """
-    ratings = vendor_rating(lines).select("vendor_name", F.col("line_count").alias("_vendor_lines"),
-                                          "vendor_rating")
-    decided = lines.join(ratings, "vendor_name", "left")
-    if verdicts is not None:
-        decided = decided.join(
-            verdicts.select("record_id", F.col("recommendation").alias("_verdict")), "record_id", "left")
-    else:
-        decided = decided.withColumn("_verdict", F.lit(None).cast("string"))
+    decided = _with_evidence(lines, verdicts)
     rules = [
         (F.abs("price_deviation_pct") > max_deviation, "High price deviation"),
         (F.col("quantity_ordered") > max_quantity, "Large quantity order"),
@@ -104,6 +108,59 @@ LEFT JOIN dec d ON d.approval_status = s.approval_status GROUP BY 1
 """
 
 
+def approval_what_if(lines: DataFrame, verdicts: DataFrame | None = None, max_deviation: Sequence[float] = (10, 15, 20),
+                     max_quantity: Sequence[int] = (500, 1000, 2000), min_rating: Sequence[float] = (2.5, 3.5, 4.5),
+                     flag_new: Sequence[bool] = (True, False), min_lines: int = 3) -> DataFrame:
+    """Lines and spend that need review under every combination of the given thresholds.
+
+    A line matters only by which of the listed thresholds it breaks. One pass over the
+    lines counts them by that, which leaves a few hundred rows at most, and every
+    combination is decided on those.
+    """
+    broken = lambda values, breaks: F.array_compact(F.array(*[F.when(breaks(v), F.lit(v)) for v in sorted(set(values))]))
+    evidence = _with_evidence(lines, verdicts).select(
+        F.array_max(broken(map(float, max_deviation), lambda v: F.abs("price_deviation_pct") > v)).alias("deviates"),
+        F.array_max(broken(map(int, max_quantity), lambda v: F.col("quantity_ordered") > v)).alias("exceeds"),
+        F.array_min(broken(map(float, min_rating), lambda v: F.col("vendor_rating") < v)).alias("rated_below"),
+        F.coalesce(F.col("_vendor_lines") < min_lines, F.lit(False)).alias("is_new"),
+        F.coalesce(F.col("_verdict") == "Reject", F.lit(False)).alias("rejected"), "po_amount")
+    kinds = (evidence.groupBy("deviates", "exceeds", "rated_below", "is_new", "rejected")
+             .agg(F.count(F.lit(1)).alias("line_count"), F.sum("po_amount").alias("amount")))
+    choices = lines.sparkSession.range(1)
+    for name, values, kind in [("max_deviation", max_deviation, "double"), ("max_quantity", max_quantity, "bigint"),
+                               ("min_rating", min_rating, "double"), ("flag_new", flag_new, "boolean")]:
+        choices = choices.withColumn(name, F.explode(F.array(*[F.lit(v).cast(kind) for v in sorted(set(values))])))
+    pending = F.col("rejected") | (F.col("is_new") & F.col("flag_new"))
+    for breaks in (F.col("deviates") >= F.col("max_deviation"), F.col("exceeds") >= F.col("max_quantity"),
+                   F.col("rated_below") <= F.col("min_rating")):
+        pending = pending | F.coalesce(breaks, F.lit(False))
+    keys = ["max_deviation", "max_quantity", "min_rating", "flag_new"]
+    # The lines are a few hundred rows by now, and the choices are the side that is always there.
+    return (choices.join(F.broadcast(kinds), how="left").groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(pending, F.col("line_count"))), F.lit(0)).cast("bigint").alias("pending_lines"),
+        F.coalesce(F.sum(F.when(pending, F.col("amount"))), F.lit(0.0)).alias("pending_amount"), F.sum("line_count").alias("_all"))
+        .select(*keys, "pending_lines", "pending_amount", (F.try_divide("pending_lines", "_all") * 100.0).alias("pct_pending")))
+
+
+APPROVAL_WHAT_IF_SQL = LINES_CTE_SQL + """
+, v AS (SELECT vendor_name, count(*) AS n, avg(po_amount) AS m FROM lines WHERE vendor_name IS NOT NULL GROUP BY 1),
+r AS (SELECT vendor_name, n, (rank() OVER (ORDER BY round(m, 8)) + (count(*) OVER (PARTITION BY round(m, 8)) - 1) / 2.0)
+             / (SELECT count(*) FROM v) * 5 AS rating FROM v),
+e AS (SELECT l.*, r.n, r.rating, rv.recommendation FROM lines l LEFT JOIN r USING (vendor_name)
+      LEFT JOIN record_verdicts rv USING (record_id)),
+c AS (SELECT d::DOUBLE AS max_deviation, q::BIGINT AS max_quantity, g::DOUBLE AS min_rating, f AS flag_new
+      FROM (VALUES (10), (15), (20)) a(d), (VALUES (500), (1000), (2000)) b(q), (VALUES (2.5), (3.5), (4.5)) x(g),
+           (VALUES (TRUE), (FALSE)) y(f)),
+p AS (SELECT c.*, e.po_amount, abs(price_deviation_pct) > max_deviation OR quantity_ordered > max_quantity
+             OR (flag_new AND coalesce(n < 3, FALSE)) OR coalesce(rating < min_rating, FALSE)
+             OR coalesce(recommendation = 'Reject', FALSE) AS pending FROM c, e)
+SELECT max_deviation, max_quantity, min_rating, flag_new, count(*) FILTER (pending) AS pending_lines,
+       coalesce(sum(po_amount) FILTER (pending), 0) AS pending_amount,
+       count(*) FILTER (pending) * 100.0 / count(*) AS pct_pending
+FROM p GROUP BY ALL
+"""
+
+
 def approval_spend_rollup(decided: DataFrame) -> DataFrame:
     """Spend and lines by (status, vendor), by status, and in total, as one ``ROLLUP``.
 

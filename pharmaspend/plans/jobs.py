@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmaspend.operators import anomaly as ano
+from pharmaspend.operators import corrections as cor
+from pharmaspend.operators import currency as cur
 from pharmaspend.operators import decisions as dec
 from pharmaspend.operators import features as fea
 from pharmaspend.operators import forecast as fc
@@ -26,6 +28,7 @@ from pharmaspend.operators import spend as sp
 from pharmaspend.operators import vendors as ven
 from pharmaspend.plans import pages
 from pharmaspend.sources import feed, fixes
+from pharmaspend.sources.results import results_dir, stored_result
 from pharmaspend.sources.tables import load_lines, read_table, unique_lines
 
 # Standing report parameters.
@@ -108,6 +111,24 @@ def large_orders(spark: SparkSession, data_dir: str, amount: float = 10000.0) ->
     return sp.large_orders(lines, amount)
 
 
+def _in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = unique_lines(read_table(spark, data_dir, "price_records"), "vendor_name", "currency", "price_ts", "po_amount")
+    return cur.spend_in_dollars(lines, read_table(spark, data_dir, "exchange_rates"))
+
+
+def spend_in_dollars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The converted lines, stored as a table."""
+    return stored_result(_in_dollars(spark, data_dir), results_dir(spark, out_dir, "spend_in_dollars"))
+
+
+def vendor_spend_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cur.dollar_totals(_in_dollars(spark, data_dir), "vendor_name")
+
+
+def currency_spend_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cur.dollar_totals(_in_dollars(spark, data_dir), "currency")
+
+
 def spend_for_vendor(spark: SparkSession, data_dir: str, vendor: str = FOCUS_VENDOR) -> DataFrame:
     return sp.spend_for_vendor(load_lines(spark, data_dir, "vendor_name", "po_amount"), vendor)
 
@@ -347,6 +368,16 @@ def approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.approval_rates(_decided(spark, data_dir))
 
 
+def approval_what_if(spark: SparkSession, data_dir: str, **thresholds) -> DataFrame:
+    lines = load_lines(spark, data_dir, "vendor_name", "price_deviation_pct", "quantity_ordered", "po_amount")
+    return dec.approval_what_if(lines, _verdicts(spark, data_dir), **thresholds)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cor.correction_impact(read_table(spark, data_dir, "price_records"), read_table(spark, data_dir, "price_record_fixes"),
+                                 _verdicts(spark, data_dir))
+
+
 def approval_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.approval_spend_rollup(_decided(spark, data_dir))
 
@@ -575,6 +606,22 @@ def spend_forecast_tail(spark: SparkSession, data_dir: str, by: str | None = "ve
     return fc.forecast_tail(fc.forecast_spend(lines, by))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, by: str | None = "vendor",
+                      cutoffs: list[dt.date] | None = None) -> DataFrame:
+    lines = load_lines(spark, data_dir, "vendor_name", "material_name", "price_ts", "po_amount")
+    return fc.forecast_backtest(lines, by, cutoffs)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str, by: str | None = "vendor") -> DataFrame:
+    return fc.backtest_summary(forecast_backtest(spark, data_dir, by))
+
+
+def csv_export_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all purchase lines as CSV files, and load those files as a stored table."""
+    files = feed.write_export_csv(_unique(spark, data_dir), results_dir(spark, out_dir, "line_export"))
+    return stored_result(feed.read_export_csv(spark, files), results_dir(spark, out_dir, "imported_lines"))
+
+
 def apply_record_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixes.apply_record_fixes(read_table(spark, data_dir, "price_records"),
                                     read_table(spark, data_dir, "price_record_fixes"))

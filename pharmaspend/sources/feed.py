@@ -12,6 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pharmaspend.functions.columns import zero_if_missing
+from pharmaspend.sources.results import publish
+
 # Value columns in the order of the widest export layout.
 FEED_COLUMNS = [
     "material_name", "material_type", "vendor_name", "gmp_compliance", "specification", "form",
@@ -180,19 +183,53 @@ EXPORT_HEADERS = [
 HEADER_TO_COLUMN = {**dict(zip(EXPORT_HEADERS, FEED_COLUMNS)), "Unit_Price": "unit_price"}
 
 
+# Quotes are doubled, blanks and line breaks inside fields kept; a file is read as a whole because of the latter.
+CSV_FORMAT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "", "nullValue": "",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+FILE_ROWS = 1_000_000
+TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+
+
+def write_export_csv(lines: DataFrame, folder: str) -> str:
+    """Write purchase lines as CSV exports of the widest layout, as the current version of ``folder``.
+
+    Missing numbers are written as 0, times to the microsecond. Files are limited in
+    rows, so that many tasks can read them back.
+    """
+    def written(name: str) -> Column:
+        if name in NUMBER_COLUMNS:
+            return zero_if_missing(name)
+        if name in WHOLE_COLUMNS:
+            return F.coalesce(name, F.lit(0))
+        return F.col(name).cast("string")
+
+    columns = [written(name).alias(header) for header, name in zip(EXPORT_HEADERS, FEED_COLUMNS, strict=True)]
+    return publish(lines.select(*columns), folder, "csv", quoteAll=True, maxRecordsPerFile=FILE_ROWS, **CSV_FORMAT)
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed lines from headered CSV export files of one layout, read by Spark's CSV source.
 
-    Columns are renamed from the export headers and coerced like the feed;
-    columns the layout lacks stay absent. Missing files raise instead of giving
-    an empty table.
+    Columns are renamed from the export headers; columns the layout lacks stay absent.
+    Text is kept as it is, with line breaks inside quotes, but empty text is null.
+    Numbers that are blank, NaN or unparseable become 0. Dates may carry a time;
+    other text, or an invalid date, is null. Missing files raise instead of giving an
+    empty table.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("encoding", "UTF-8").option("multiLine", False).csv(path))
+    raw = spark.read.options(multiLine=True, inferSchema=False, **CSV_FORMAT).csv(path)
     cols = []
     for header in raw.columns:
         name = HEADER_TO_COLUMN.get(header.strip())
-        if name is not None:
-            field = F.regexp_replace(F.col(f"`{header}`"), "\r$", "")
-            cols.append(typed_value(name, F.coalesce(field, F.lit(""))).alias(name))
+        if name is None:
+            continue
+        field = F.col(f"`{header}`")
+        if header == raw.columns[-1]:
+            field = _strip_cr(field)  # files with CRLF line ends
+        if name in DATE_COLUMNS:
+            value = F.when(field.rlike(TIME), field.try_cast("timestamp_ntz"))
+        elif name in NUMBER_COLUMNS or name in WHOLE_COLUMNS:
+            value = typed_value(name, F.coalesce(field, F.lit("")))
+        else:
+            value = F.nullif(field, F.lit(""))
+        cols.append(value.alias(name))
     return raw.select(*cols)

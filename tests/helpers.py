@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["price_records", "price_record_fixes", "feed_lines", "price_requests",
-          "record_verdicts", "negotiation_replies", "alert_lists", "embeddings"]
+          "record_verdicts", "negotiation_replies", "alert_lists", "exchange_rates", "embeddings"]
 
 
 def data_root() -> str:

@@ -104,14 +104,32 @@ def test_forecast_follows_trend_and_season(spark):
     rows.append({"vendor_name": "Short", "price_ts": dt.datetime(2024, 1, 1), "po_amount": 5.0})
     rows.append({"vendor_name": "Short", "price_ts": dt.datetime(2024, 2, 1), "po_amount": 5.0})
     out = forecast.forecast_spend(purchase_lines(lines_frame(spark, rows)), by="vendor").toPandas()
-    assert set(out["series_key"]) == {"V"}
     ahead = out[out["is_forecast"]].sort_values("ds")
+    assert ahead.groupby("series_key").size().to_dict() == {"Short": 6, "V": 6}
+    ahead = ahead[ahead["series_key"] == "V"]
     assert len(ahead) == 6
     expected = [1000.0 + 20.0 * i + 200.0 * math.sin(2 * math.pi * (i % 12) / 12) for i in range(36, 42)]
     assert np.allclose(ahead["yhat"].to_numpy(), expected, rtol=0.05)
     assert (ahead["yhat_lower"] <= ahead["yhat"]).all() and (ahead["yhat"] <= ahead["yhat_upper"]).all()
 
 
+def test_backtest_sees_only_what_was_known(spark):
+    months = [dt.datetime(2024 + i // 12, i % 12 + 1, 28, 23, 30) for i in range(24)]
+    rows = [{"vendor_name": "Steady", "price_ts": month, "po_amount": 100.0 if i < 18 else 900.0} for i, month in enumerate(months)]
+    rows += [{"vendor_name": "Late", "price_ts": months[20], "po_amount": 7.0}, {"vendor_name": "Once", "price_ts": months[3], "po_amount": 5.0}]
+    lines = purchase_lines(lines_frame(spark, rows))
+    out = forecast.forecast_backtest(lines)
+    found = {(r["series_key"], r["cutoff"], r["ds"]): r for r in out.collect()}
+    cutoffs = [dt.date(2024, 12, 31), dt.date(2025, 6, 30)]
+    assert {(key, cutoff) for key, cutoff, _ in found} == {(key, cutoff) for key in ("Steady", "Once") for cutoff in cutoffs}
+    assert len(found) == 24 and max(ds for *_, ds in found) == dt.date(2025, 12, 31)
+    jump = found["Steady", cutoffs[1], dt.date(2025, 7, 31)]
+    assert jump["yhat"] == pytest.approx(100, rel=0.1) and jump["actual"] == 900 and not jump["inside"]
+    assert found["Once", cutoffs[1], dt.date(2025, 8, 31)]["actual"] == 0
+    summary = forecast.backtest_summary(out).collect()
+    assert sorted(r["months_ahead"] for r in summary) == [1, 2, 3, 4, 5, 6] and sum(r["forecasts"] for r in summary) == 24
+
+
 def test_price_model_beats_mean_and_survives_reload(spark, sf001, scratch):
     purchase = load_lines(spark, sf001)
     errors = predict.holdout_errors(purchase, max_iter=15).first()

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from pharmaspend.operators import currency as cur
 from pharmaspend.operators import decisions as dec
 from pharmaspend.operators import lines as ln
 from pharmaspend.operators import sourcing as src
@@ -87,6 +88,8 @@ CASES = {
     "approval_decisions": (jobs.approval_decisions, dec.APPROVAL_DECISIONS_SQL),
     "approval_rates": (jobs.approval_rates, dec.APPROVAL_RATES_SQL),
     "approval_spend_rollup": (jobs.approval_spend_rollup, dec.APPROVAL_SPEND_ROLLUP_SQL),
+    "approval_what_if": (jobs.approval_what_if, dec.APPROVAL_WHAT_IF_SQL),
+    "spend_in_dollars": (jobs.spend_in_dollars, cur.SPEND_IN_DOLLARS_SQL),
     "price_exceptions": (jobs.price_exceptions, dec.PRICE_EXCEPTIONS_SQL),
     "critical_alerts": (jobs.critical_alerts, dec.CRITICAL_ALERTS_SQL),
     "alert_summary": (jobs.alert_summary, dec.ALERT_SUMMARY_SQL),
