@@ -75,32 +75,35 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, name: str) -> D
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def exact_quantile(df: DataFrame, value: Column, q: float, name: str) -> DataFrame:
-    """One row: the exact ``q``-quantile of ``value`` with linear interpolation.
+def exact_quantiles(df: DataFrame, values: dict[str, Column], q: float) -> DataFrame:
+    """One row: the exact ``q``-quantile of each named value, with linear interpolation.
 
     Position ``q * (n - 1)`` in ascending order, as pandas and DuckDB's
-    ``quantile_cont`` define it. Unlike the ``percentile`` aggregate, which holds
-    every distinct value in one buffer, this sorts the column across the cluster
-    and picks the two neighbouring order statistics by position.
+    ``quantile_cont`` define it. All values are counted in one pass, and equal ones
+    combine before they are shuffled, however many there are. The different values are
+    then dealt out in order. Only the ranges that hold a wanted position are looked
+    into; which ones those are follows from one row per range. Null without values.
     """
-    vals = df.select(value.alias("_q_v")).where(F.col("_q_v").isNotNull())
-    numbered = with_positions(vals, [F.col("_q_v").asc()], "_q_pos")
-    target = vals.agg(F.count(F.lit(1)).alias("_q_n")).select(
-        (F.lit(float(q)) * (F.col("_q_n") - 1)).alias("_q_at"))
-    picked = numbered.crossJoin(F.broadcast(target)).where(
-        (F.col("_q_pos") == F.floor("_q_at") + 1) | (F.col("_q_pos") == F.ceil("_q_at") + 1))
-    frac = F.max("_q_at") - F.floor(F.max("_q_at"))
-    return picked.agg(
-        (F.min("_q_v") + (F.max("_q_v") - F.min("_q_v")) * frac).alias(name))
-
-
-def exact_quantiles(df: DataFrame, values: dict[str, Column], q: float) -> DataFrame:
-    """One row holding :func:`exact_quantile` of each named column."""
-    out = None
-    for name, value in values.items():
-        one = exact_quantile(df, value, q, name)
-        out = one if out is None else out.crossJoin(one)
-    return out
+    checkpoint_dir(df.sparkSession)
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), value.cast("double").alias("value"))
+                               for name, value in values.items()]))
+    counts = (df.select(each.alias("one")).select("one.*").where("value is not null")
+              .groupBy("name", "value").agg(F.count(F.lit(1)).alias("times")))
+    dealt = (counts.repartitionByRange(_partitions(df, None), "name", "value")
+             .withColumn("range", F.spark_partition_id()).checkpoint(eager=True))
+    by_name = Window.partitionBy("name")
+    before = F.sum("size").over(by_name.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = (dealt.groupBy("name", "range").agg(F.sum("times").alias("size"))
+              .select("name", "range", "size", F.coalesce(before, F.lit(0)).alias("before"),
+                      (F.lit(float(q)) * (F.sum("size").over(by_name) - 1)).alias("at")))
+    holds = lambda first, last: (first <= F.ceil("at")) & (last > F.floor("at"))  # positions from 0
+    wanted = F.broadcast(ranges.where(holds(F.col("before"), F.col("before") + F.col("size"))))
+    upto = F.col("before") + F.sum("times").over(Window.partitionBy("name", "range").orderBy("value"))
+    picked = (dealt.join(wanted, ["name", "range"]).withColumn("upto", upto)
+              .where(holds(F.col("upto") - F.col("times"), F.col("upto")))
+              .groupBy("name", "at").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+              .withColumn("quantile", F.col("low") + (F.col("high") - F.col("low")) * (F.col("at") - F.floor("at"))))
+    return picked.agg(*[F.max(F.when(F.col("name") == name, F.col("quantile"))).alias(name) for name in values])
 
 
 def average_ranks(df: DataFrame, value: str, name: str = "avg_rank") -> DataFrame:

@@ -188,8 +188,8 @@ UNION ALL SELECT 2, NULL, NULL, coalesce(sum(po_amount), 0), count(*) FROM dec
 def exception_thresholds(lines: DataFrame, q: float = 0.9) -> DataFrame:
     """One row of exact q-quantiles of signed deviation, quantity and amount over all lines.
 
-    Each quantile sorts its column across the cluster and picks order statistics
-    by position (see :func:`pharmaspend.functions.ranking.exact_quantile`).
+    All three come from one pass that counts equal values
+    (see :func:`pharmaspend.functions.ranking.exact_quantiles`).
     """
     return exact_quantiles(lines, {"t_dev": F.col("price_deviation_pct"),
                                    "t_qty": F.col("quantity_ordered").cast("double"),

@@ -357,11 +357,15 @@ def verdict_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 # Decisions, exceptions and alerts.
 
 def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dec.decide_lines(load_lines(spark, data_dir), _verdicts(spark, data_dir))
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price", "price_deviation_pct", "quantity_ordered", "po_amount")
+    return dec.decide_lines(lines, _verdicts(spark, data_dir))
 
 
 def approval_decisions(spark: SparkSession, data_dir: str, **thresholds) -> DataFrame:
-    return dec.approval_decisions(load_lines(spark, data_dir), _verdicts(spark, data_dir), **thresholds)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "price_deviation_pct", "quantity_ordered", "po_amount")
+    return dec.approval_decisions(lines, _verdicts(spark, data_dir), **thresholds)
 
 
 def approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +387,9 @@ def approval_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_exceptions(spark: SparkSession, data_dir: str, q: float = 0.9) -> DataFrame:
-    return dec.price_exceptions(load_lines(spark, data_dir), q)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "price_deviation_pct", "quantity_ordered", "po_amount")
+    return dec.price_exceptions(lines, q)
 
 
 def approx_exception_thresholds(spark: SparkSession, data_dir: str, q: float = 0.9) -> DataFrame:
@@ -419,7 +425,9 @@ def alert_outbox(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF)
 
 def final_decisions(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF.date(),
                     k: int = 10) -> DataFrame:
-    return dec.final_decisions(load_lines(spark, data_dir), as_of, k)
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price", "quantity_ordered", "po_amount")
+    return dec.final_decisions(lines, as_of, k)
 
 
 def flatten_negotiations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from pharmaspend.functions.ranking import average_ranks, exact_quantile, with_positions
+from pharmaspend.functions.ranking import average_ranks, exact_quantiles, with_positions
 
 
 def test_positions_are_gapless_across_partitions(spark):
@@ -18,17 +18,20 @@ def test_positions_are_gapless_across_partitions(spark):
     assert {i: p for i, p in got} == {i: n for n, i in enumerate(expected, start=1)}
 
 
-def test_exact_quantile_matches_numpy_linear(spark):
-    values = [1.0, 2.0, 4.0, 10.0, 10.0, -3.5, 7.25]
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
-    for q in (0.0, 0.25, 0.5, 0.75, 0.9, 1.0):
-        got = exact_quantile(df, F.col("v"), q, "t").first()["t"]
-        assert abs(got - float(np.quantile(values, q))) < 1e-12
+def test_exact_quantiles_match_numpy_with_mostly_equal_values(spark):
+    few = [1.0, 2.0, 4.0, 10.0, 10.0, -3.5, 7.25]
+    many = [5.0] * 9_000 + [float(i) for i in range(1_000)]
+    rows = [(a, b) for a, b in zip(few + [None] * (len(many) - len(few)), many, strict=True)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(6)
+    for q in (0.0, 0.25, 0.5, 0.9, 0.95, 1.0):
+        got = exact_quantiles(df, {"x": F.col("a"), "y": F.col("b")}, q).first()
+        assert tuple(got) == (float(np.quantile(few, q)), float(np.quantile(many, q)))
 
 
 def test_exact_quantile_of_nothing_is_null(spark):
-    df = spark.createDataFrame([], "v double")
-    assert exact_quantile(df, F.col("v"), 0.5, "t").first()["t"] is None
+    df = spark.createDataFrame([(None, 1.0)], "v double, w double")
+    assert tuple(exact_quantiles(df, {"v": F.col("v"), "w": F.col("w")}, 0.5).first()) == (None, 1.0)
+    assert tuple(exact_quantiles(df.limit(0), {"v": F.col("v")}, 0.5).first()) == (None,)
 
 
 def test_average_ranks_share_ties(spark):
