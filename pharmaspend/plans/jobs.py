@@ -27,8 +27,9 @@ from pharmaspend.operators import sourcing as src
 from pharmaspend.operators import spend as sp
 from pharmaspend.operators import vendors as ven
 from pharmaspend.plans import pages
-from pharmaspend.sources import feed, fixes
-from pharmaspend.sources.results import results_dir, stored_result
+from pharmaspend.session import stored
+from pharmaspend.sources import feed, fixes, sinks
+from pharmaspend.sources.results import publish, results_dir, stored_result
 from pharmaspend.sources.tables import load_lines, read_table, unique_lines
 
 # Standing report parameters.
@@ -418,16 +419,21 @@ def approval_digest(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     return rep.approval_digest(_decided(spark, data_dir), k)
 
 
-def alert_outbox(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def alert_outbox(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The outbox rows, stored for a mailer."""
     digest = rep.alert_digest(dec.critical_alerts(_decided(spark, data_dir)), as_of)
-    return rep.alert_outbox(read_table(spark, data_dir, "alert_lists"), digest)
+    outbox = rep.alert_outbox(read_table(spark, data_dir, "alert_lists"), digest)
+    return sinks.write_outbox(outbox, results_dir(spark, out_dir, "alert_outbox"))
 
 
 def final_decisions(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF.date(),
-                    k: int = 10) -> DataFrame:
+                    k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The final decisions, also written as dated CSV files."""
     lines = load_lines(
         spark, data_dir, "material_name", "vendor_name", "unit_price", "quantity_ordered", "po_amount")
-    return dec.final_decisions(lines, as_of, k)
+    decided = stored(dec.final_decisions(lines, as_of, k))
+    sinks.write_dated_csv(decided, results_dir(spark, out_dir, "decisions"), "final_decisions", as_of)
+    return decided
 
 
 def flatten_negotiations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -580,8 +586,11 @@ def supplier_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Ingest and corrections.
 
-def ingest_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.parse_feed_lines(read_table(spark, data_dir, "feed_lines"))
+def ingest_price_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed lines of the exports, stored as a table with the malformed lines beside it."""
+    received = read_table(spark, data_dir, "feed_lines")
+    publish(feed.feed_quarantine(received), results_dir(spark, out_dir, "feed_quarantine"))
+    return stored_result(feed.parse_feed_lines(received), results_dir(spark, out_dir, "feed_table"))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -630,9 +639,11 @@ def csv_export_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored_result(feed.read_export_csv(spark, files), results_dir(spark, out_dir, "imported_lines"))
 
 
-def apply_record_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fixes.apply_record_fixes(read_table(spark, data_dir, "price_records"),
-                                    read_table(spark, data_dir, "price_record_fixes"))
+def apply_record_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The corrected lines, stored as a table with the corrections of unknown lines beside it."""
+    records, changes = read_table(spark, data_dir, "price_records"), read_table(spark, data_dir, "price_record_fixes")
+    publish(fixes.fix_quarantine(records, changes), results_dir(spark, out_dir, "fix_quarantine"))
+    return stored_result(fixes.apply_record_fixes(records, changes), results_dir(spark, out_dir, "corrected_lines"))
 
 
 # Pages.
@@ -658,8 +669,10 @@ def recommendation_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_layer(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                    out_dir: str | None = None) -> DataFrame:
-    return pages.decision_layer(load_lines(spark, data_dir), _verdicts(spark, data_dir),
-                                read_table(spark, data_dir, "alert_lists"), as_of, out_dir).main
+    lines = load_lines(
+        spark, data_dir, "material_name", "vendor_name", "unit_price", "price_deviation_pct", "quantity_ordered", "po_amount")
+    return pages.decision_layer(lines, _verdicts(spark, data_dir), read_table(spark, data_dir, "alert_lists"), as_of,
+                                results_dir(spark, out_dir, "decisions")).main
 
 
 # A standing question for the SQL assistant: spend and lines per vendor and currency.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmaspend.operators import anomaly, decisions, graph, lines, predict, reports, similarity
 from pharmaspend.operators import sourcing, spend, vendors
-from pharmaspend.session import checkpoint_dir
+from pharmaspend.session import checkpoint_dir, stored
 from pharmaspend.sources import sinks
 
 
@@ -75,14 +75,14 @@ def decision_layer(purchase: DataFrame, verdicts: DataFrame, alert_lists: DataFr
     With ``out_dir`` the decisions go to a dated CSV folder and the outbox rows
     to a Parquet table beside it.
     """
-    decided = decisions.decide_lines(purchase, verdicts)
+    decided = stored(decisions.decide_lines(purchase, verdicts))
     main = decided.select(*decisions.DECISION_COLUMNS)
     alerts = decisions.critical_alerts(decided)
     digest = reports.alert_digest(alerts, as_of)
     outbox = reports.alert_outbox(alert_lists, digest)
     if out_dir:
         sinks.write_dated_csv(main, out_dir, "decisions", as_of.date())
-        sinks.write_outbox(outbox, f"{out_dir.rstrip('/')}/outbox")
+        outbox = sinks.write_outbox(outbox, f"{out_dir.rstrip('/')}/alert_outbox")
     return Page(main, {"approval_rates": decisions.approval_rates(decided),
                        "approval_spend_rollup": decisions.approval_spend_rollup(decided),
                        "critical_alerts": alerts,
