@@ -130,6 +130,24 @@ def currency_spend_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.dollar_totals(_in_dollars(spark, data_dir), "currency")
 
 
+def _bought_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = unique_lines(read_table(spark, data_dir, "price_records"), "vendor_name", "material_name", "currency", "price_ts",
+                         "quantity_ordered", "po_amount")
+    return cur.with_dollars(lines, read_table(spark, data_dir, "exchange_rates"))
+
+
+def spend_change_drivers(spark: SparkSession, data_dir: str, before: int | None = None, after: int | None = None) -> DataFrame:
+    return cur.spend_change_drivers(_bought_in_dollars(spark, data_dir), before, after)
+
+
+def vendor_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cur.vendor_loss_impact(_bought_in_dollars(spark, data_dir))
+
+
+def sole_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cur.sole_sources(_bought_in_dollars(spark, data_dir))
+
+
 def spend_for_vendor(spark: SparkSession, data_dir: str, vendor: str = FOCUS_VENDOR) -> DataFrame:
     return sp.spend_for_vendor(load_lines(spark, data_dir, "vendor_name", "po_amount"), vendor)
 

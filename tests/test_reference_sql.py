@@ -90,6 +90,8 @@ CASES = {
     "approval_spend_rollup": (jobs.approval_spend_rollup, dec.APPROVAL_SPEND_ROLLUP_SQL),
     "approval_what_if": (jobs.approval_what_if, dec.APPROVAL_WHAT_IF_SQL),
     "spend_in_dollars": (jobs.spend_in_dollars, cur.SPEND_IN_DOLLARS_SQL),
+    "spend_change_drivers": (jobs.spend_change_drivers, cur.SPEND_CHANGE_DRIVERS_SQL),
+    "vendor_loss_impact": (jobs.vendor_loss_impact, cur.VENDOR_LOSS_IMPACT_SQL),
     "price_exceptions": (jobs.price_exceptions, dec.PRICE_EXCEPTIONS_SQL),
     "critical_alerts": (jobs.critical_alerts, dec.CRITICAL_ALERTS_SQL),
     "alert_summary": (jobs.alert_summary, dec.ALERT_SUMMARY_SQL),
