@@ -20,11 +20,14 @@ from pharmaspend.operators import features as fea
 from pharmaspend.operators import forecast as fc
 from pharmaspend.operators import graph as gr
 from pharmaspend.operators import lines as ln
+from pharmaspend.operators import negotiations as neg
 from pharmaspend.operators import predict as pr
 from pharmaspend.operators import reports as rep
 from pharmaspend.operators import similarity as sim
 from pharmaspend.operators import sourcing as src
 from pharmaspend.operators import spend as sp
+from pharmaspend.operators import split_orders as so
+from pharmaspend.operators import vendor_base as vb
 from pharmaspend.operators import vendors as ven
 from pharmaspend.plans import pages
 from pharmaspend.session import stored
@@ -204,6 +207,14 @@ def consolidation_candidates(spark: SparkSession, data_dir: str, q: float = 0.5)
     return ven.consolidation_candidates(lines, q)
 
 
+def vendor_base_plan(spark: SparkSession, data_dir: str, sources: int = 2, out_dir: str | None = None) -> DataFrame:
+    """The vendors to keep per material; those no longer needed are stored beside it."""
+    sales = stored(vb.vendor_sales(unique_lines(read_table(spark, data_dir, "price_records"), "vendor_name", "material_name")))
+    kept = stored(vb.kept_vendors(sales, sources))
+    publish(vb.surplus_vendors(sales, kept), results_dir(spark, out_dir, "surplus_vendors"))
+    return vb.vendor_base_plan(sales, kept)
+
+
 def vendor_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ven.vendor_deviation(load_lines(spark, data_dir, "vendor_name", "price_deviation_pct"))
 
@@ -401,6 +412,15 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _verdicts(spark, data_dir))
 
 
+def month_close_changes(spark: SparkSession, data_dir: str, close_days: int = 5) -> DataFrame:
+    return cor.month_close_changes(read_table(spark, data_dir, "price_records"),
+                                   read_table(spark, data_dir, "price_record_fixes"), close_days)
+
+
+def split_orders(spark: SparkSession, data_dir: str, max_quantity: int = 1000, days: int = 7) -> DataFrame:
+    return so.split_orders(read_table(spark, data_dir, "price_records"), max_quantity, days)
+
+
 def approval_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.approval_spend_rollup(_decided(spark, data_dir))
 
@@ -460,6 +480,11 @@ def flatten_negotiations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Features, search and models.
 
+def negotiation_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neg.negotiation_savings(read_table(spark, data_dir, "negotiation_replies"), load_lines(
+        spark, data_dir, "vendor_name", "material_name", "unit_price", "quantity_ordered"))
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_lines(
         spark, data_dir, "material_type", "vendor_name", "gmp_compliance", "specification", "form",

@@ -7,11 +7,13 @@ import os
 
 import pytest
 
+from pharmaspend.operators import corrections as cor
 from pharmaspend.operators import currency as cur
 from pharmaspend.operators import decisions as dec
 from pharmaspend.operators import lines as ln
 from pharmaspend.operators import sourcing as src
 from pharmaspend.operators import spend as sp
+from pharmaspend.operators import split_orders as so
 from pharmaspend.operators import vendors as ven
 from pharmaspend.plans import jobs
 from tests.helpers import compare, duck
@@ -92,6 +94,8 @@ CASES = {
     "spend_in_dollars": (jobs.spend_in_dollars, cur.SPEND_IN_DOLLARS_SQL),
     "spend_change_drivers": (jobs.spend_change_drivers, cur.SPEND_CHANGE_DRIVERS_SQL),
     "vendor_loss_impact": (jobs.vendor_loss_impact, cur.VENDOR_LOSS_IMPACT_SQL),
+    "month_close_changes": (jobs.month_close_changes, cor.MONTH_CLOSE_CHANGES_SQL),
+    "split_orders": (jobs.split_orders, so.SPLIT_ORDERS_SQL),
     "price_exceptions": (jobs.price_exceptions, dec.PRICE_EXCEPTIONS_SQL),
     "critical_alerts": (jobs.critical_alerts, dec.CRITICAL_ALERTS_SQL),
     "alert_summary": (jobs.alert_summary, dec.ALERT_SUMMARY_SQL),
