@@ -144,14 +144,12 @@ def price_anomalies(lines: DataFrame, contamination: float = 0.05, trees: int =
                     sample_size: int = 256, seed: int = 42) -> DataFrame:
     """Flag about ``contamination`` of the lines as anomalies of unit price and deviation.
 
-    Returns every line with its score and flag; fewer than 10 lines flags none.
+    Returns every line with its score and flag. Lines that all look alike score
+    alike, and none of them is flagged.
     """
     features = ["unit_price", "price_deviation_pct"]
-    n = lines.count()
     base = lines.select("record_id", "unit_price", "price_deviation_pct")
-    if n < 10:
-        return base.withColumn("anomaly_score", F.lit(None).cast("double")) \
-                   .withColumn("is_anomaly", F.lit(False))
+    sample_size = max(2, min(sample_size, lines.count()))
     forest = fit_forest(lines, features, trees, sample_size, seed)
     # Scores feed both the cut and the flags; keep one copy rather than scoring twice.
     scored = score_lines(lines, forest, features, sample_size).persist(StorageLevel.MEMORY_AND_DISK)

@@ -10,41 +10,55 @@ window limit, and retries without bounds for seeds that found nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.feature import HashingTF, Normalizer, Tokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from pharmaspend.functions.ranking import with_positions
 from pharmaspend.operators.features import feature_table, feature_text, pca_projection, standardize
 
 TEXT_DIMENSIONS = 384
+ENCODER_BATCH = 256  # texts that a supplied encoder gets at a time
 # Seeds scored in one pass; more seeds are processed in further passes of this size.
 SEED_BATCH = 2000
 
 
-def text_vectors(texts: DataFrame, dimensions: int = TEXT_DIMENSIONS) -> DataFrame:
-    """Hashed, unit-length token vectors of ``text``, as ``array<double>``."""
+def text_vectors(texts: DataFrame, dimensions: int = TEXT_DIMENSIONS, encoder: Callable[[], Callable] | None = None) -> DataFrame:
+    """A vector of each ``text``, as ``array<double>``; by default hashed, unit-length token counts.
+
+    ``encoder`` puts a model of your own in their place. It is called once in each
+    Python worker, to load the model, and returns a function from an array of texts
+    to a matrix with one row per text.
+    """
+    if encoder is not None:
+        encode = predict_batch_udf(encoder, return_type=ArrayType(DoubleType()), batch_size=ENCODER_BATCH)
+        return texts.select("record_id", encode("text").alias("text_vector"))
     tokens = Tokenizer(inputCol="text", outputCol="_tokens").transform(texts)
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dimensions).transform(tokens)
     unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(hashed)
     return unit.select("record_id", vector_to_array("_unit").alias("text_vector"))
 
 
-def record_embeddings(lines: DataFrame, k: int = 8, dimensions: int = TEXT_DIMENSIONS) -> DataFrame:
+def record_embeddings(lines: DataFrame, k: int = 8, dimensions: int = TEXT_DIMENSIONS,
+                      encoder: Callable[[], Callable] | None = None) -> DataFrame:
     """Searchable vectors: ``record_id``, ``embedding`` (k components then text vector), price, time.
 
+    The text vectors are those of :func:`text_vectors`, which explains ``encoder``.
+
     The feature table feeds the principal axes, the projection and the text, so
     it is kept once in executor memory (spilling to disk); it is deterministic,
     so a lost block is recomputed to the same rows.
     """
     features = feature_table(lines).persist(StorageLevel.MEMORY_AND_DISK)
     pcs = pca_projection(standardize(features), k)
-    text = text_vectors(feature_text(features), dimensions)
+    text = text_vectors(feature_text(features), dimensions, encoder)
     pc_cols = [c for c in pcs.columns if c.startswith("pc")]
     meta = lines.select("record_id", "unit_price", "price_ts")
     return (pcs.join(text, "record_id").join(meta, "record_id")

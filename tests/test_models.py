@@ -90,9 +90,21 @@ def test_isolation_forest_flags_planted_outliers(spark):
     assert len(planted & flagged) >= 9 and len(flagged) <= 13
 
 
-def test_isolation_forest_skips_tiny_input(spark):
+def test_isolation_forest_scores_tables_of_any_size(spark):
     out = anomaly.price_anomalies(purchase_lines(lines_frame(spark, [{}] * 9)))
     assert out.where("is_anomaly").count() == 0
+    few = purchase_lines(lines_frame(spark, [{}] * 8 + [{"unit_price": 900.0, "price_deviation_pct": 80.0}]))
+    assert [row["record_id"] for row in anomaly.price_anomalies(few, contamination=0.2).where("is_anomaly").collect()] == [9]
+    assert anomaly.price_anomalies(few.limit(0)).count() == 0
+
+
+def test_a_supplied_encoder_gives_the_text_vectors(spark):
+    def load():
+        return lambda texts: np.array([[len(text), text.count("a")] for text in texts], float)
+
+    texts = spark.createDataFrame([(1, "banana"), (2, ""), (3, "pear")], "record_id bigint, text string")
+    got = {row["record_id"]: row["text_vector"] for row in similarity.text_vectors(texts, encoder=load).collect()}
+    assert got == {1: [6.0, 3.0], 2: [0.0, 0.0], 3: [4.0, 1.0]}
 
 
 def test_forecast_follows_trend_and_season(spark):
