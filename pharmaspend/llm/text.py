@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pharmaspend.session import checkpoint_dir
+from pharmaspend.session import checkpoint_dir, stored
 
 # ASCII white space; words are the stretches between it.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -33,6 +33,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_lean(df: DataFrame) -> DataFrame:
+    """:func:`stored`, with the shuffle files behind the table deleted as soon as it is written."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return stored(df)
+    finally:
+        conf.set(setting, before)
+
+
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast only if its counted rows stay within ``rows``.
 
