@@ -71,6 +71,15 @@ def test_words_that_stand_only_beside_an_address_go(spark):
     assert clean[1] == texts[1] and clean[60] == "ask once: Onetimer [EMAIL]" and clean[61] is None and clean[62] == ""
 
 
+def test_words_far_from_an_address_are_judged_too(spark):
+    texts = [prose(i, 300) for i in range(40)]
+    for i in range(4):
+        texts[i] = f"Farquillon {texts[i]} far.q@mail.example {texts[i]} Tailward"
+    found = {row["id"]: row["terms"] for row in personal_data(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert [text[span["start"]:span["end"]] for span in found[i] if span["kind"] == "remove"] == (["Farquillon", "Tailward"] if i < 4 else [])
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a@b.example x"), (None, "a@b.example x"), (3, "a@b.example"), (3, "none")], "doc_id bigint, text string")
     assert sorted((row["id"] or 0, len(row["base"])) for row in personal_data(docs).collect()) == [(0, 1), (0, 1), (3, 0), (3, 1)]
