@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from pharmaspend.llm.collocations import collocations
+from pyspark.sql import functions as F
+
+from pharmaspend.llm.collocations import _number_words, collocations
 from pharmaspend.llm.phrase_trie import PhraseTrie
 
 
@@ -69,6 +72,17 @@ def test_tables_without_phrases_give_no_rows(spark):
     assert collocations(spark.createDataFrame([(None, None), ("one two " * 10, "en")], schema)).count() == 0
 
 
+def test_a_large_dictionary_stays_small_while_it_is_sent(spark):
+    words = spark.range(1, 200_001).select(F.col("id").cast("int").alias("number"), F.lit("en").alias("lang"), F.concat(F.lit("w"), "id").alias("word"))
+    texts = spark.createDataFrame([("en", "w7 w200000 other"), ("de", "w7")], "lang string, text string")
+    tracemalloc.start()
+    numbered = _number_words(texts, words, 1_000_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(np.frombuffer(row["numbers"], np.int32).tolist() for row in numbered.collect()) == [[0, 0], [7, 200_000, 0, 0]]
+    assert peak < 10_000_000
+
+
 def test_trie_finds_exactly_its_phrases():
     draw = np.random.default_rng(1)
     phrases = np.unique(draw.zipf(1.4, (3000, 3)).clip(max=400), axis=0)
