@@ -80,6 +80,12 @@ def test_words_far_from_an_address_are_judged_too(spark):
         assert [text[span["start"]:span["end"]] for span in found[i] if span["kind"] == "remove"] == (["Farquillon", "Tailward"] if i < 4 else [])
 
 
+def test_an_address_repeated_in_one_text_counts_each_time(spark):
+    texts = [prose(i, 300) for i in range(40)] + ["Repeatwood 10.20.30.40 " * 4, "Onceonly Onceonly Onceonly once@mail.example"]
+    found = {row["id"]: row["terms"] for row in personal_data(documents(spark, texts)).collect()}
+    assert [texts[40][span["start"]:span["end"]] for span in found[40]] == ["Repeatwood"] * 4 and found[41] == []
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a@b.example x"), (None, "a@b.example x"), (3, "a@b.example"), (3, "none")], "doc_id bigint, text string")
     assert sorted((row["id"] or 0, len(row["base"])) for row in personal_data(docs).collect()) == [(0, 1), (0, 1), (3, 0), (3, 1)]
