@@ -1,21 +1,26 @@
 """Numeric features of purchase lines: category codes, z-scores, principal components and text.
 
-Codes are computed from one row per distinct category value, joined back to the
-lines (adaptive execution broadcasts the code table when its measured size
-allows). Standardisation and the principal components need one pass of sums:
+Codes are computed from one row per distinct category value and joined back to the
+lines. Lists of codes that are short enough go to every task, so lines are never
+dealt out by a field with a handful of values. Standardisation and the principal components need one pass of sums:
 the 13 x 13 covariance matrix is the only thing the driver sees, and the
 projection is plain column arithmetic with its coefficients as literals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from pharmaspend.functions.ranking import with_positions
+from pharmaspend.session import stored
+
 # Categorical inputs and the names of their code columns.
 CATEGORY_CODES = [
     ("material_type", "material_type_idx"),
@@ -30,6 +35,7 @@ NUMERIC_FEATURES = ["unit_price", "benchmark_price", "price_deviation_pct", "qua
 FEATURE_COLUMNS = ([code for _, code in CATEGORY_CODES] + NUMERIC_FEATURES
                    + ["price_year", "price_month"])
 MISSING_CATEGORY = "nan"
+BROADCAST_CODES = 200_000  # a field with at most this many values has its codes sent to every task
 
 
 def category_codes(lines: DataFrame) -> DataFrame:
@@ -41,35 +47,43 @@ def category_codes(lines: DataFrame) -> DataFrame:
     fields = [f for f, _ in CATEGORY_CODES]
     values = (lines.select(*[F.coalesce(F.col(f), F.lit(MISSING_CATEGORY)).alias(f) for f in fields])
               .unpivot([], fields, "field", "value").distinct())
-    w = Window.partitionBy("field").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    numbered = with_positions(values, [F.asc("field"), F.asc("value")], "_pos")
+    first = numbered.groupBy("field").agg(F.min("_pos").alias("_first"))
+    return (numbered.join(F.broadcast(first), "field")
+            .select("field", "value", (F.col("_pos") - F.col("_first")).cast("int").alias("code")))
 
 
-def feature_table(lines: DataFrame) -> DataFrame:
-    """One row per dated line: six category codes, five amounts and the year and month, as doubles."""
-    codes = category_codes(lines)
+def feature_table(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per dated line: six category codes, five amounts and the year and month, as doubles.
+
+    Here and below, ``keep`` names columns to pass on, so that later steps need no join for them.
+    """
+    codes = stored(category_codes(lines))
+    sizes = {row["field"]: row["count"] for row in codes.groupBy("field").count().collect()}
     dated = lines.where(F.col("price_ts").isNotNull())
     out = dated
     for field, code in CATEGORY_CODES:
         table = codes.where(F.col("field") == field).select(
             F.col("value").alias(f"_{field}_v"), F.col("code").alias(code))
+        if sizes.get(field, 0) <= BROADCAST_CODES:
+            table = F.broadcast(table)
         out = out.join(table, F.coalesce(F.col(field), F.lit(MISSING_CATEGORY)) == F.col(f"_{field}_v"),
                        "left")
     return out.select(
-        "record_id", *[code for _, code in CATEGORY_CODES],
+        "record_id", *keep, *[code for _, code in CATEGORY_CODES],
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
         F.year("price_ts").cast("double").alias("price_year"),
         F.month("price_ts").cast("double").alias("price_month"))
 
 
-def standardize(features: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
+def standardize(features: DataFrame, columns: list[str] = FEATURE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """Z-scores with the population standard deviation; a constant column gives 0."""
     stats = features.agg(*[F.avg(c).alias(f"_m_{c}") for c in columns],
                          *[F.stddev_pop(c).alias(f"_s_{c}") for c in columns])
     joined = features.crossJoin(F.broadcast(stats))
     z = [F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
          .otherwise(F.lit(0.0)).alias(f"z_{c}") for c in columns]
-    return joined.select("record_id", *z)
+    return joined.select("record_id", *keep, *z)
 
 
 def principal_axes(scaled: DataFrame, k: int = 8) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +114,7 @@ def principal_axes(scaled: DataFrame, k: int = 8) -> tuple[np.ndarray, np.ndarra
     return vals[:k], vecs[:, :k]
 
 
-def pca_projection(scaled: DataFrame, k: int = 8) -> DataFrame:
+def pca_projection(scaled: DataFrame, k: int = 8, keep: Sequence[str] = ()) -> DataFrame:
     """``pc1..pck``: dot products of each z-row with the first k principal axes."""
     zcols = [c for c in scaled.columns if c.startswith("z_")]
     _, vecs = principal_axes(scaled, k)
@@ -111,7 +125,7 @@ def pca_projection(scaled: DataFrame, k: int = 8) -> DataFrame:
         for t in terms[1:]:
             expr = expr + t
         pcs.append(expr.alias(f"pc{j + 1}"))
-    return scaled.select("record_id", *pcs)
+    return scaled.select("record_id", *keep, *pcs)
 
 
 @pandas_udf(StringType())
@@ -124,7 +138,7 @@ def _repr_joined(values: pd.DataFrame) -> pd.Series:
     return out
 
 
-def feature_text(features: DataFrame) -> DataFrame:
+def feature_text(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each feature row as ``name_value`` tokens, values written as Python writes floats.
 
     That is the shortest text that reads back to the same double (``2.0``,
@@ -132,4 +146,4 @@ def feature_text(features: DataFrame) -> DataFrame:
     so this step runs as an Arrow-batched pandas function.
     """
     packed = F.struct(*[F.col(c).alias(c) for c in FEATURE_COLUMNS])
-    return features.select("record_id", _repr_joined(packed).alias("text"))
+    return features.select("record_id", *keep, _repr_joined(packed).alias("text"))
