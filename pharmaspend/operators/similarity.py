@@ -91,9 +91,9 @@ def _top_k(candidates: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
 
     The batch (at most ``SEED_BATCH`` seeds, checked by the caller) is collected
     once and shipped with the task closure as a normalised matrix. Each Arrow
-    batch of candidates is scored with one matrix product, and only its own k
-    best per seed leave the task; a per-seed window limit then picks the global
-    k best from those few rows.
+    batch of candidates is scored with one matrix product. A task sorts only what
+    can still enter its k best per seed, and only those leave it; a per-seed window
+    limit then picks the global k best from those few rows.
     """
     rows = seeds.select("seed_id", "vec").collect()
     if not rows:
@@ -115,11 +115,19 @@ def _top_k(candidates: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
             ids = pdf["record_id"].to_numpy(dtype="int64")
             keep = min(k, len(ids))
             order_key = np.where(np.isnan(sims), -np.inf, sims)
-            for j in range(len(seed_ids)):
-                col = order_key[:, j]
-                idx = np.lexsort((ids, -col))[:keep]
-                yield pd.DataFrame({"seed_id": seed_ids[j], "match_id": ids[idx],
-                                    "score": sims[idx, j]})
+            for j, row in enumerate(order_key):
+                at = np.flatnonzero(row >= least[j])
+                if not len(at):
+                    continue
+                own_ids, own = np.concatenate([best[j][0], ids[at]]), np.concatenate([best[j][1], sims[j, at]])
+                key = np.where(np.isnan(own), -np.inf, own)
+                idx = np.lexsort((own_ids, -key))[:k]
+                best[j] = own_ids[idx], own[idx]
+                if len(idx) == k:
+                    least[j] = key[idx[-1]]
+        yield pd.DataFrame({"seed_id": np.repeat(seed_ids, [len(found) for found, _ in best]),
+                            "match_id": np.concatenate([found for found, _ in best]),
+                            "score": np.concatenate([own for _, own in best])})
 
     local = candidates.select("record_id", "embedding").mapInPandas(
         score, "seed_id long, match_id long, score double")
