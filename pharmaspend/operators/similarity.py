@@ -10,7 +10,7 @@ window limit, and retries without bounds for seeds that found nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from pharmaspend.functions.ranking import with_positions
-from pharmaspend.operators.features import feature_table, feature_text, pca_projection, standardize
+from pharmaspend.operators.features import FEATURE_COLUMNS, feature_table, feature_text, pca_projection, standardize
 
 TEXT_DIMENSIONS = 384
 ENCODER_BATCH = 256  # texts that a supplied encoder gets at a time
@@ -30,20 +30,21 @@ ENCODER_BATCH = 256  # texts that a supplied encoder gets at a time
 SEED_BATCH = 2000
 
 
-def text_vectors(texts: DataFrame, dimensions: int = TEXT_DIMENSIONS, encoder: Callable[[], Callable] | None = None) -> DataFrame:
+def text_vectors(texts: DataFrame, dimensions: int = TEXT_DIMENSIONS, encoder: Callable[[], Callable] | None = None,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """A vector of each ``text``, as ``array<double>``; by default hashed, unit-length token counts.
 
     ``encoder`` puts a model of your own in their place. It is called once in each
     Python worker, to load the model, and returns a function from an array of texts
-    to a matrix with one row per text.
+    to a matrix with one row per text. ``keep`` names columns to pass on.
     """
     if encoder is not None:
         encode = predict_batch_udf(encoder, return_type=ArrayType(DoubleType()), batch_size=ENCODER_BATCH)
-        return texts.select("record_id", encode("text").alias("text_vector"))
+        return texts.select("record_id", *keep, encode("text").alias("text_vector"))
     tokens = Tokenizer(inputCol="text", outputCol="_tokens").transform(texts)
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dimensions).transform(tokens)
     unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(hashed)
-    return unit.select("record_id", vector_to_array("_unit").alias("text_vector"))
+    return unit.select("record_id", *keep, vector_to_array("_unit").alias("text_vector"))
 
 
 def record_embeddings(lines: DataFrame, k: int = 8, dimensions: int = TEXT_DIMENSIONS,
@@ -54,17 +55,16 @@ def record_embeddings(lines: DataFrame, k: int = 8, dimensions: int = TEXT_DIMEN
 
     The feature table feeds the principal axes, the projection and the text, so
     it is kept once in executor memory (spilling to disk); it is deterministic,
-    so a lost block is recomputed to the same rows.
+    so a lost block is recomputed to the same rows. Each step passes on what the
+    next ones need, so the wide vectors are never shuffled. Lines without a
+    ``record_id`` can't be found again and have no vector.
     """
-    features = feature_table(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    pcs = pca_projection(standardize(features), k)
-    text = text_vectors(feature_text(features), dimensions, encoder)
-    pc_cols = [c for c in pcs.columns if c.startswith("pc")]
-    meta = lines.select("record_id", "unit_price", "price_ts")
-    return (pcs.join(text, "record_id").join(meta, "record_id")
-            .select("record_id",
-                    F.concat(F.array(*[F.col(c) for c in pc_cols]), F.col("text_vector")).alias("embedding"),
-                    "unit_price", "price_ts"))
+    features = feature_table(lines, ["price_ts"]).persist(StorageLevel.MEMORY_AND_DISK)
+    inputs = ["price_ts", *FEATURE_COLUMNS]
+    pcs = pca_projection(standardize(features, keep=inputs), k, inputs)
+    own = ["price_ts", "unit_price", *[c for c in pcs.columns if c.startswith("pc")]]
+    vectors = text_vectors(feature_text(pcs, own), dimensions, encoder, own)
+    return vectors.where(F.col("record_id").isNotNull()).select("record_id", F.concat(F.array(*own[2:]), F.col("text_vector")).alias("embedding"), "unit_price", "price_ts")
 
 
 def write_vectors(vectors: DataFrame, path: str) -> None:
@@ -105,15 +105,16 @@ def _top_k(candidates: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
     unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
 
     def score(batches):
+        best = [(np.zeros(0, "int64"), np.zeros(0))] * len(seed_ids)
+        least = np.full(len(seed_ids), -np.inf)
         for pdf in batches:
             if pdf.empty:
                 continue
             vecs = np.stack(pdf["embedding"].to_numpy()).astype("float64")
             vn = np.linalg.norm(vecs, axis=1)
-            sims = (vecs @ unit.T) / np.where(vn > 0, vn, np.nan)[:, None]
-            sims[:, norms == 0] = np.nan
+            sims = (unit @ vecs.T) / np.where(vn > 0, vn, np.nan)
+            sims[norms == 0] = np.nan
             ids = pdf["record_id"].to_numpy(dtype="int64")
-            keep = min(k, len(ids))
             order_key = np.where(np.isnan(sims), -np.inf, sims)
             for j, row in enumerate(order_key):
                 at = np.flatnonzero(row >= least[j])

@@ -47,6 +47,36 @@ def test_standardize_and_pca_match_numpy(spark, sf001):
         assert np.allclose(pcs[f"pc{j + 1}"].to_numpy(), mat @ v, atol=1e-6)
 
 
+def test_embedding_lines_never_deals_them_out(spark, capsys):
+    """Vectors and lines stay where they are: neither a join by a field with few values nor one by ``record_id``."""
+    rows = [{"vendor_name": f"v{i % 3}", "unit_price": float(i), "price_ts": dt.datetime(2025, 1, 1 + i % 9)} for i in range(40)]
+    lines = lines_frame(spark, rows)
+    for frame in (features.standardize(features.feature_table(lines)), similarity.record_embeddings(lines)):
+        frame.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and "hashpartitioning" not in plan
+        assert frame.count() == 40
+
+
+def test_search_keeps_the_best_of_many_batches(spark):
+    draw = np.random.default_rng(5)
+    mat = draw.integers(-2, 3, (300, 4)).astype(float)
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(mat)], "record_id long, embedding array<double>").coalesce(2)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        hits = similarity.similar_records(vectors.withColumns({"unit_price": F.lit(1.0), "price_ts": F.lit(None).cast("timestamp_ntz")}),
+                                          vectors.where("record_id < 6").select("record_id"), k=7).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    norms = np.linalg.norm(mat, axis=1)
+    for seed in range(6):
+        got = [row["score"] for row in sorted(hits, key=lambda row: row["match_rank"]) if row["seed_id"] == seed]
+        with np.errstate(invalid="ignore"):
+            want = np.sort(np.nan_to_num(mat @ mat[seed] / norms / norms[seed], nan=-9))[::-1][:7]
+        assert len(got) == 7 and np.allclose(np.nan_to_num(got, nan=-9), want)
+
+
 def test_embeddings_search_finds_itself(spark, sf001):
     purchase = load_lines(spark, sf001)
     vectors = similarity.record_embeddings(purchase).checkpoint(eager=True)
