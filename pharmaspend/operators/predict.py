@@ -1,4 +1,4 @@
-"""Unit-price prediction with MLlib gradient-boosted trees, saved and reloaded for scoring.
+"""Unit-price prediction with gradient-boosted trees, saved and reloaded for scoring.
 
 Features are the fields of a price-quote request: material type, vendor, GMP
 flag, specification, form, grade, quantity, year and month. Categories are
@@ -8,18 +8,23 @@ a new vendor still scores.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from pharmaspend.operators.boosting import BoostedTrees, fit_boosted_trees, load_trees, save_trees
 
 CATEGORICAL = ["material_type", "vendor_name", "specification", "form", "material_grade"]
 NUMERIC = ["gmp_flag", "quantity_ordered", "price_year", "price_month"]
-FEATURE_NAMES = [f"{c}_idx" for c in CATEGORICAL] + NUMERIC
+INDEXED = [f"{c}_idx" for c in CATEGORICAL]
+FEATURE_NAMES = INDEXED + NUMERIC
+FEATURE_COLUMNS = INDEXED + ["gmp_flag", "quantity_ordered_d", "price_year_d", "price_month_d"]
 
 
 def _prepared(df: DataFrame) -> DataFrame:
@@ -39,41 +44,52 @@ def training_rows(lines: DataFrame) -> DataFrame:
                         F.year("price_ts").alias("price_year"), F.month("price_ts").alias("price_month"))
 
 
-def price_pipeline(max_bins: int, max_iter: int = 30, max_depth: int = 5, seed: int = 42) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL] + ["gmp_flag", "quantity_ordered_d", "price_year_d",
-                                                         "price_month_d"],
-        outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="unit_price", maxIter=max_iter,
-                       maxDepth=max_depth, maxBins=max_bins, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+@dataclass
+class PriceModel:
+    """Category codes and the trees over them."""
+
+    indexer: StringIndexerModel
+    trees: BoostedTrees
+
+    def transform(self, prepared: DataFrame) -> DataFrame:
+        """The rows with their ``prediction``."""
+        trees = self.trees
+
+        @pandas_udf("double")
+        def predicted(features: pd.DataFrame) -> pd.Series:
+            return pd.Series(trees.predict([features[c].to_numpy() for c in features]))
 
+        return (self.indexer.transform(prepared).withColumn("prediction", predicted(F.struct(*FEATURE_COLUMNS)))
+                .drop(*INDEXED))
 
-def fit_price_model(lines: DataFrame, max_iter: int = 30, max_depth: int = 5) -> PipelineModel:
-    """Fit the pipeline on dated lines.
 
-    Trees need at least as many bins as the largest category count (plus the
-    unseen bucket), so that count is measured first; it is bounded by the
-    number of distinct vendors, not by the number of lines.
+def fit_price_model(lines: DataFrame, max_iter: int = 30, max_depth: int = 5) -> PriceModel:
+    """Fit the model on dated lines.
+
+    Numeric features get as many bins as the largest category count (plus the unseen
+    bucket); it is bounded by the number of distinct vendors, not by the number of lines.
     """
-    # The rows feed a distinct count, five indexer fits and the trees: keep one copy.
+    # The rows feed the indexer, the bins and the trees: keep one copy.
     rows = _prepared(training_rows(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    widest = rows.agg(*[F.count_distinct(c).alias(c) for c in CATEGORICAL]).first()
-    max_bins = max(32, max(int(widest[c]) for c in CATEGORICAL) + 2)
-    return price_pipeline(max_bins, max_iter, max_depth).fit(rows)
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=INDEXED, handleInvalid="keep",
+                            stringOrderType="alphabetAsc").fit(rows)
+    codes = {c: len(labels) + 1 for c, labels in zip(INDEXED, indexer.labelsArray, strict=True)}
+    trees = fit_boosted_trees(indexer.transform(rows), FEATURE_COLUMNS, "unit_price", codes,
+                              max(32, max(codes.values()) + 1), max_iter, max_depth)
+    rows.unpersist()
+    return PriceModel(indexer, trees)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: PriceModel, path: str) -> None:
+    model.indexer.write().overwrite().save(f"{path}/categories")
+    save_trees(model.trees, SparkSession.active(), path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str) -> PriceModel:
+    return PriceModel(StringIndexerModel.load(f"{path}/categories"), load_trees(SparkSession.active(), path))
 
 
-def predict_prices(model: PipelineModel, requests: DataFrame) -> DataFrame:
+def predict_prices(model: PriceModel, requests: DataFrame) -> DataFrame:
     """``request_id, predicted_price`` for every request."""
     return model.transform(_prepared(requests)).select("request_id", F.col("prediction").alias("predicted_price"))
 
@@ -93,17 +109,10 @@ def holdout_errors(lines: DataFrame, split_ts: str = "2025-07-01", max_iter: int
         F.count(F.lit(1)).alias("held_out_lines"))
 
 
-def feature_importance(model: PipelineModel, spark, k: int = 10) -> DataFrame:
-    """Features ranked by how many tree splits use them (a count, not a gain).
-
-    Counted from the fitted ensemble's printed tree structure, the public view
-    of its split nodes.
-    """
-    gbt = model.stages[-1]
-    counts: dict[int, int] = {}
-    for m in re.finditer(r"If \(feature (\d+) ", gbt.toDebugString):
-        counts[int(m.group(1))] = counts.get(int(m.group(1)), 0) + 1
-    rows = sorted(((FEATURE_NAMES[i], c) for i, c in counts.items()), key=lambda r: (-r[1], r[0]))[:k]
+def feature_importance(model: PriceModel, spark, k: int = 10) -> DataFrame:
+    """Features ranked by how many tree splits use them (a count, not a gain)."""
+    counts = Counter(FEATURE_NAMES[i] for tree in model.trees.trees for i in tree.feature[tree.feature >= 0])
+    rows = sorted(counts.items(), key=lambda r: (-r[1], r[0]))[:k]
     df = spark.createDataFrame(rows, "feature string, split_count long")
     # At most one row per model feature: a window over the whole frame is bounded.
     return df.withColumn("importance_rank", F.row_number().over(

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pharmaspend.operators import anomaly, features, forecast, predict, similarity
+from pharmaspend.operators.boosting import fit_boosted_trees
 from pharmaspend.sources.tables import load_lines, purchase_lines, read_table
 from tests.builders import lines_frame
 
@@ -185,3 +188,51 @@ def test_price_model_beats_mean_and_survives_reload(spark, sf001, scratch):
     ranked = predict.feature_importance(model, spark).collect()
     assert ranked and ranked[0]["importance_rank"] == 1
     assert [r["split_count"] for r in ranked] == sorted((r["split_count"] for r in ranked), reverse=True)
+
+
+def test_price_trees_split_very_many_vendors(spark):
+    # Made up for the test: every vendor delivers once, and the price depends on the last digit of its name.
+    n = 100_000
+    text = F.lit("x")
+    lines = spark.range(n).select(
+        text.alias("material_type"), F.concat(F.lit("Vendor "), "id").alias("vendor_name"), text.alias("specification"),
+        text.alias("form"), text.alias("material_grade"), F.lit("Yes").alias("gmp_compliance"),
+        F.lit(1).alias("quantity_ordered"), F.lit(dt.datetime(2025, 1, 1)).alias("price_ts"),
+        (F.col("id") % 10 * 10.0).alias("unit_price"), F.col("id").alias("request_id"))
+    started = time.monotonic()
+    model = predict.fit_price_model(lines, max_iter=1, max_depth=2)
+    assert time.monotonic() - started < 25  # a search that grows with the vendors' square takes minutes
+    requests = lines.withColumns({"price_year": F.lit(2025), "price_month": F.lit(1)})
+    found = predict.predict_prices(model, requests).groupBy(F.col("request_id") % 10).agg(
+        F.min("predicted_price"), F.max("predicted_price")).collect()
+    # The best two levels part 0 to 90 into halves, and each half into two and three (or three and two).
+    means = {digit: low for digit, low, high in found if low == pytest.approx(high)}
+    assert len(means) == 10 and len({round(m, 6) for m in means.values()}) == 4
+    assert [means[d] for d in range(10)] == sorted(means.values()) and means[4] < 45 < means[5]
+
+
+def test_price_trees_match_a_plain_search(spark):
+    rng = np.random.default_rng(3)
+    kind, size = rng.integers(0, 12, 400), rng.integers(0, 40, 400).astype(float)
+    price = np.where(kind % 3 == 0, 5.0, 20.0) + size * (kind % 2) + rng.normal(size=400)
+    rows = spark.createDataFrame(pd.DataFrame({"kind": kind.astype(float), "size": size, "price": price})).repartition(3)
+
+    def tree(here, depth, rest):
+        out = np.full(len(here), rest[here].mean())
+        best = (1e-9, None)
+        ranks = {k: rest[here][kind[here] == k].mean() for k in set(kind[here])}
+        for values in (np.array([ranks[k] for k in kind[here]]), size[here]):
+            for cut in sorted(set(values))[:-1]:
+                left = values <= cut
+                gain = rest[here].var() - sum(p.mean() * rest[here][p].var() for p in (left, ~left))
+                best = max(best, (gain, left), key=lambda b: b[0])
+        if depth and best[1] is not None:
+            for side in (best[1], ~best[1]):
+                out[side] = tree(here[side], depth - 1, rest)
+        return out
+
+    expected = tree(np.arange(400), 3, price)
+    for _ in range(2):
+        expected = expected + 0.2 * tree(np.arange(400), 3, price - expected)
+    model = fit_boosted_trees(rows, ["kind", "size"], "price", {"kind": 13}, 64, max_iter=3, max_depth=3)
+    assert model.predict([kind.astype(float), size]) == pytest.approx(expected)
