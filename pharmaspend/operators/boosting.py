@@ -12,14 +12,15 @@ feature together, and the best cut of each comes back. So the driver sees cuts,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pharmaspend.session import checkpoint_dir
@@ -28,10 +29,22 @@ LEARNING_RATE = 0.2  # share of the mean rest that each tree after the first exp
 LEAST_GAIN = 1e-12  # smaller gains, relative to the node's mean square, are rounding
 EQUAL_GAIN = 1e-9  # relative difference up to which two gains count as equal
 BLOCK_LINES = 200_000
-CHECKPOINT_TREES = 10  # then the lines are written out without the part that these trees explain
+CHECKPOINT_TREES = 10  # after so many, the lines are written out, so that a lost executor costs little
 TASK_LINES = 100_000  # fewer lines are not worth a task of their own
-CUT = pa.schema([("node", pa.int32()), ("feature", pa.int32()), ("gain", pa.float64()), ("left", pa.binary()),
-                 ("left_mean", pa.float64()), ("right_mean", pa.float64()), ("mean", pa.float64())])
+
+Block = tuple[list[np.ndarray], np.ndarray]  # the bins of every feature, and what is left of the target
+
+
+class Cut(NamedTuple):
+    """How one feature parts the lines of a node best."""
+
+    node: int
+    feature: int
+    gain: float
+    left: bytes
+    left_mean: float
+    right_mean: float
+    mean: float
 
 
 @dataclass
@@ -95,8 +108,14 @@ def even_cuts(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def _packed(rows: DataFrame, model: BoostedTrees) -> DataFrame:
+def _packed(rows: DataFrame, model: BoostedTrees) -> RDD:
     """Blocks of lines: the bins of every feature, and the target."""
+    types = [*map(np.min_scalar_type, model.widths), np.dtype(float)]
+
+    def block(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([np.concatenate(c).tobytes()], pa.binary()) for c in zip(*held, strict=True)],
+                                          [f"c{i}" for i in range(len(types))])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, lines = [], 0
         for batch in batches:
@@ -104,45 +123,30 @@ def _packed(rows: DataFrame, model: BoostedTrees) -> DataFrame:
             held.append([*model.bins(columns), target])
             lines += len(target)
             if lines >= BLOCK_LINES:
-                yield _block([np.concatenate(c) for c in zip(*held, strict=True)])
+                yield block(held)
                 held, lines = [], 0
         if lines:
-            yield _block([np.concatenate(c) for c in zip(*held, strict=True)])
-
-    return rows.mapInArrow(blocks, ", ".join(f"c{i} binary" for i in range(len(model.widths) + 1)))
+            yield block(held)
 
+    def unpacked(row: Row) -> Block:
+        *bins, target = (np.frombuffer(c, t) for c, t in zip(row, types, strict=True))
+        return bins, target
 
-def _block(columns: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns],
-                                      [f"c{i}" for i in range(len(columns))])
+    return rows.mapInArrow(blocks, ", ".join(f"c{i} binary" for i in range(len(types)))).rdd.map(unpacked)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], widths: list[int]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    types = [*map(np.min_scalar_type, widths), np.dtype(float)]
-    for batch in batches:
-        for row in range(batch.num_rows):
-            *bins, rest = (np.frombuffer(c[row].as_buffer(), t) for c, t in zip(batch.columns, types, strict=True))
-            yield bins, rest
+def _explained(blocks: RDD, tree: Tree) -> RDD:
+    """The same lines without the part of the target that ``tree`` explains."""
+    return blocks.map(lambda block: (block[0], block[1] - tree.value[tree.nodes(block[0])]))
 
 
-def _explained(blocks: DataFrame, trees: list[Tree], widths: list[int]) -> DataFrame:
-    """The same lines without the part of the target that ``trees`` explain."""
-    def rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bins, rest in _unpacked(batches, widths):
-            for tree in trees:
-                rest = rest - tree.value[tree.nodes(bins)]
-            yield _block([*bins, rest])
-
-    return blocks.mapInArrow(rests, blocks.schema)
-
-
-def _best_cuts(blocks: DataFrame, tree: Tree, level: int, model: BoostedTrees) -> pd.DataFrame:
+def _best_cuts(blocks: RDD, tree: Tree, level: int, widths: list[int], numeric: set[int]) -> list[Cut]:
     """The best cut of every node of a level by every feature."""
-    first, nodes, widths, numeric = 2 ** level - 1, 2 ** level, model.widths, set(model.cuts)
+    first, nodes = 2 ** level - 1, 2 ** level
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums(part: Iterator[Block]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
         count, total = ([np.zeros(nodes * w) for w in widths] for _ in range(2))
-        for bins, rest in _unpacked(batches, widths):
+        for bins, rest in part:
             at = tree.nodes(bins).astype(np.int64) - first
             if (at < 0).any():  # leaves of higher levels
                 here = np.flatnonzero(at >= 0)
@@ -155,26 +159,23 @@ def _best_cuts(blocks: DataFrame, tree: Tree, level: int, model: BoostedTrees) -
                 else:
                     np.add.at(count[i], key, 1.0)
                     np.add.at(total[i], key, rest)
-        out = []
         for i, width in enumerate(widths):
             for node in range(nodes):
                 own = slice(node * width, (node + 1) * width)
                 seen = np.flatnonzero(count[i][own])
                 if len(seen):
-                    out.append((node + first, i, np.stack([seen, count[i][own][seen], total[i][own][seen]]).tobytes()))
-        if out:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int32(), pa.int32(), pa.binary()], strict=True)],
-                ["node", "feature", "sums"])
-
-    def best(node: int, feature: int, parts: list[bytes]) -> tuple:
-        bins, count, total = np.concatenate([np.frombuffer(p).reshape(3, -1) for p in parts], axis=1)
+                    yield (node + first, i), np.stack([seen, count[i][own][seen], total[i][own][seen]])
+
+    def best(group: tuple[tuple[int, int], Iterable[np.ndarray]]) -> Cut:
+        (node, feature), parts = group
+        bins, count, total = np.concatenate([*parts], axis=1)
         seen, place = np.unique(bins.astype(np.int64), return_inverse=True)
         count, total = np.bincount(place, count), np.bincount(place, total)
         order = np.arange(len(seen)) if feature in numeric else np.argsort(total / count, kind="stable")
         n, s = np.cumsum(count[order]), np.cumsum(total[order])
+        mean = float(s[-1] / n[-1])
         if len(seen) == 1:
-            return node, feature, 0.0, b"", 0.0, 0.0, s[-1] / n[-1]
+            return Cut(node, feature, 0.0, b"", mean, mean, mean)
         other_n, other_s = n[-1] - n[:-1], s[-1] - s[:-1]
         gain = n[:-1] * other_n * (s[:-1] / n[:-1] - other_s / other_n) ** 2 / n[-1] ** 2
         cut = int(np.argmax(gain))
@@ -182,34 +183,28 @@ def _best_cuts(blocks: DataFrame, tree: Tree, level: int, model: BoostedTrees) -
         left[seen[order[:cut + 1]]] = 1
         if feature in numeric:  # bins that no line of this node has go with their neighbours
             left[:seen[cut] + 1] = 1
-        return (node, feature, gain[cut], np.packbits(left).tobytes(), s[cut] / n[cut],
-                other_s[cut] / other_n[cut], s[-1] / n[-1])
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cuts = [best(*(c[row].as_py() for c in batch.columns)) for row in range(batch.num_rows)]
-            if cuts:
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(cuts, columns=CUT.names), CUT, preserve_index=False)
+        return Cut(node, feature, float(gain[cut]), np.packbits(left).tobytes(), float(s[cut] / n[cut]),
+                   float(other_s[cut] / other_n[cut]), mean)
 
-    return (blocks.mapInArrow(sums, "node int, feature int, sums binary")
-            .groupBy("node", "feature").agg(F.collect_list("sums").alias("sums"))
-            .mapInArrow(chosen, "node int, feature int, gain double, left binary, left_mean double, "
-                                "right_mean double, mean double").toPandas())
+    return blocks.mapPartitions(sums).groupByKey(blocks.getNumPartitions()).map(best).collect()
 
 
-def _fit_tree(blocks: DataFrame, model: BoostedTrees, max_depth: int, rate: float) -> Tree:
+def _fit_tree(blocks: RDD, model: BoostedTrees, max_depth: int, rate: float) -> Tree:
     tree = Tree.empty(max_depth, max(model.widths))
     for level in range(max_depth):
-        cuts = _best_cuts(blocks, tree, level, model)
-        # Two features can part a node's lines alike. Their gains differ by rounding only; the first one is taken.
-        good = cuts["gain"] >= cuts.groupby("node")["gain"].transform("max") * (1 - EQUAL_GAIN)
-        for cut in cuts[good].sort_values("feature").drop_duplicates("node").itertuples():
+        cuts = defaultdict(list)
+        for cut in _best_cuts(blocks, tree, level, model.widths, set(model.cuts)):
+            cuts[cut.node].append(cut)
+        for node, found in cuts.items():
+            # Two features can part a node's lines alike. Their gains differ by rounding only; the first one is taken.
+            enough = max(cut.gain for cut in found) * (1 - EQUAL_GAIN)
+            cut = min((cut for cut in found if cut.gain >= enough), key=lambda cut: cut.feature)
             if not level:
                 tree.value[0] = rate * cut.mean
             if cut.gain > LEAST_GAIN * max(cut.mean ** 2, LEAST_GAIN):
                 bits = np.frombuffer(cut.left, np.uint8)
-                tree.feature[cut.node], tree.left[cut.node, :len(bits)] = cut.feature, bits
-                tree.value[2 * cut.node + 1:2 * cut.node + 3] = rate * cut.left_mean, rate * cut.right_mean
+                tree.feature[node], tree.left[node, :len(bits)] = cut.feature, bits
+                tree.value[2 * node + 1:2 * node + 3] = rate * cut.left_mean, rate * cut.right_mean
         if (tree.feature[2 ** level - 1:2 ** (level + 1) - 1] < 0).all():
             break
     return tree
@@ -232,23 +227,20 @@ def fit_boosted_trees(rows: DataFrame, features: list[str], target: str, categor
     widths = [len(cuts[i]) + 1 if i in cuts else categories[f] for i, f in enumerate(features)]
     model = BoostedTrees(widths, cuts)
     tasks = int(values["count"].sum()) // len(numeric) // TASK_LINES + 1
-    base = blocks = _packed(rows.select(*features, target).coalesce(tasks), model).persist(StorageLevel.MEMORY_AND_DISK)
-    recent: list[Tree] = []  # trees whose part the base still holds
+    checkpoint_dir(rows.sparkSession)
+    blocks = _packed(rows.select(*features, target).coalesce(tasks), model).persist(StorageLevel.MEMORY_AND_DISK)
+    before = None
     for number in range(max_iter):
-        if len(recent) == CHECKPOINT_TREES:
-            checkpoint_dir(rows.sparkSession)
-            kept = blocks.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
-            blocks.unpersist()
-            base.unpersist()
-            base, blocks, recent = kept, kept, []
         tree = _fit_tree(blocks, model, max_depth, LEARNING_RATE if number else 1.0)
         model.trees.append(tree)
-        recent = [*recent, tree]
-        if blocks is not base:
-            blocks.unpersist()
-        blocks = _explained(base, recent, widths).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks.unpersist()
-    base.unpersist()
+        if before is not None:
+            before.unpersist()
+        before, blocks = blocks, _explained(blocks, tree).persist(StorageLevel.MEMORY_AND_DISK)
+        if (number + 1) % CHECKPOINT_TREES == 0:
+            blocks.checkpoint()
+    for kept in (before, blocks):
+        if kept is not None:
+            kept.unpersist()
     return model
 
 
