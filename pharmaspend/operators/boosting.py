@@ -8,6 +8,8 @@ Lines are held as blocks of bin numbers, one small integer a feature, with the p
 the target that the trees so far leave unexplained. For each level of a tree, every
 task adds up its lines by node, feature and bin, Spark brings the sums of one node and
 feature together, and the best cut of each comes back. So the driver sees cuts, not lines.
+Lines are dealt out by the feature with the most bins. So each of its bins is summed in one
+task or few, and what the tasks send does not grow with their number.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ EQUAL_GAIN = 1e-9  # relative difference up to which two gains count as equal
 BLOCK_LINES = 200_000
 CHECKPOINT_TREES = 10  # after so many, the lines are written out, so that a lost executor costs little
 TASK_LINES = 100_000  # fewer lines are not worth a task of their own
+MOST_TASK_LINES = 2_000_000  # packed, they take about 50 MB
 
 Block = tuple[list[np.ndarray], np.ndarray]  # the bins of every feature, and what is left of the target
 
@@ -108,6 +111,13 @@ def even_cuts(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
     return np.array(chosen)
 
 
+def dealt_lines(rows: DataFrame, widest: str, tasks: int) -> DataFrame:
+    """The lines in ``tasks`` even parts, each with its own range of the feature with the most bins."""
+    # The line's number parts the lines of a frequent value.
+    return (rows.withColumn("_line", F.monotonically_increasing_id())
+            .repartitionByRange(tasks, widest, "_line").drop("_line"))
+
+
 def _packed(rows: DataFrame, model: BoostedTrees) -> RDD:
     """Blocks of lines: the bins of every feature, and the target."""
     types = [*map(np.min_scalar_type, model.widths), np.dtype(float)]
@@ -164,13 +174,14 @@ def _best_cuts(blocks: RDD, tree: Tree, level: int, widths: list[int], numeric:
                 own = slice(node * width, (node + 1) * width)
                 seen = np.flatnonzero(count[i][own])
                 if len(seen):
-                    yield (node + first, i), np.stack([seen, count[i][own][seen], total[i][own][seen]])
+                    yield (node + first, i), (seen.astype(np.uint32), count[i][own][seen].astype(np.uint32), total[i][own][seen])
 
-    def best(group: tuple[tuple[int, int], Iterable[np.ndarray]]) -> Cut:
+    def best(group: tuple[tuple[int, int], Iterable[tuple[np.ndarray, ...]]]) -> Cut:
         (node, feature), parts = group
-        bins, count, total = np.concatenate([*parts], axis=1)
-        seen, place = np.unique(bins.astype(np.int64), return_inverse=True)
-        count, total = np.bincount(place, count), np.bincount(place, total)
+        bins, count, total = map(np.concatenate, zip(*parts, strict=True))
+        count, total = np.bincount(bins, count), np.bincount(bins, total)
+        seen = np.flatnonzero(count)
+        count, total = count[seen], total[seen]
         order = np.arange(len(seen)) if feature in numeric else np.argsort(total / count, kind="stable")
         n, s = np.cumsum(count[order]), np.cumsum(total[order])
         mean = float(s[-1] / n[-1])
@@ -226,9 +237,12 @@ def fit_boosted_trees(rows: DataFrame, features: list[str], target: str, categor
         cuts[features.index(name)] = even_cuts(own["value"].to_numpy(), own["count"].to_numpy(), max_bins)
     widths = [len(cuts[i]) + 1 if i in cuts else categories[f] for i, f in enumerate(features)]
     model = BoostedTrees(widths, cuts)
-    tasks = int(values["count"].sum()) // len(numeric) // TASK_LINES + 1
+    lines = int(values["count"].sum()) // len(numeric)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(lines // TASK_LINES + 1, max(cores, lines // MOST_TASK_LINES + 1))
     checkpoint_dir(rows.sparkSession)
-    blocks = _packed(rows.select(*features, target).coalesce(tasks), model).persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = dealt_lines(rows.select(*features, target), features[int(np.argmax(widths))], tasks)
+    blocks = _packed(dealt, model).persist(StorageLevel.MEMORY_AND_DISK)
     before = None
     for number in range(max_iter):
         tree = _fit_tree(blocks, model, max_depth, LEARNING_RATE if number else 1.0)

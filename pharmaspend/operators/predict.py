@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from pharmaspend.operators.boosting import BoostedTrees, fit_boosted_trees, load_trees, save_trees
+from pharmaspend.session import stored
 
 CATEGORICAL = ["material_type", "vendor_name", "specification", "form", "material_grade"]
 NUMERIC = ["gmp_flag", "quantity_ordered", "price_year", "price_month"]
@@ -37,6 +38,11 @@ def _prepared(df: DataFrame) -> DataFrame:
         F.coalesce(F.col("price_month").cast("double"), F.lit(0.0)).alias("price_month_d"))
 
 
+def model_lines(lines: DataFrame) -> DataFrame:
+    """The fields that the model and its comparisons use, stored so that they are prepared once."""
+    return stored(lines.select(*CATEGORICAL, "gmp_compliance", "quantity_ordered", "unit_price", "price_ts"))
+
+
 def training_rows(lines: DataFrame) -> DataFrame:
     """Dated lines with their year and month and the target ``unit_price`` (missing as 0)."""
     dated = lines.where(F.col("price_ts").isNotNull())

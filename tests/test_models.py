@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pharmaspend.operators import anomaly, features, forecast, predict, similarity
-from pharmaspend.operators.boosting import fit_boosted_trees
+from pharmaspend.operators.boosting import dealt_lines, fit_boosted_trees
 from pharmaspend.sources.tables import load_lines, purchase_lines, read_table
 from tests.builders import lines_frame
 
@@ -236,3 +236,12 @@ def test_price_trees_match_a_plain_search(spark):
         expected = expected + 0.2 * tree(np.arange(400), 3, price - expected)
     model = fit_boosted_trees(rows, ["kind", "size"], "price", {"kind": 13}, 64, max_iter=3, max_depth=3)
     assert model.predict([kind.astype(float), size]) == pytest.approx(expected)
+
+
+def test_price_trees_sum_each_vendor_in_few_tasks(spark):
+    # Made up for the test: 50 vendors, and half of all lines are from one of them.
+    rows = spark.range(8000).select(F.when(F.col("id") % 2 == 0, 7.0).otherwise((F.col("id") % 50).cast("double")).alias("vendor"))
+    parts = dealt_lines(rows.repartition(5), "vendor", 8).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("lines"), F.countDistinct("vendor").alias("vendors")).collect()
+    assert len(parts) == 8 and max(part["lines"] for part in parts) < 2000
+    assert sum(part["vendors"] for part in parts) <= 26 + 7
