@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pharmaspend.functions.columns import zero_if_missing
+from pharmaspend.session import stored
 from pharmaspend.sources import feed
 from pharmaspend.sources.feed import append_new_keys
 from pharmaspend.sources.fixes import merge_fixes, unique_fixes
@@ -132,19 +133,9 @@ def replace_keys(rows: DataFrame, path: str, keys: list[str]) -> None:
 
 # Record fixes.
 
-BUCKETS = 64
-
-
-def _bucket(col: str = "record_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
 def prepare_fix_tables(records: DataFrame, root: str) -> None:
-    """Store the base lines, and a first copy of the current lines, partitioned by hash bucket."""
-    base = (unique_lines(records).select(*LINE_COLUMNS).withColumn("deleted", F.lit(False))
-            .withColumn("_bucket", _bucket()))
-    base.write.mode("overwrite").partitionBy("_bucket").parquet(f"{root}/base")
-    base.write.mode("overwrite").partitionBy("_bucket").parquet(f"{root}/lines")
+    """Store the base lines, each once. Fixed lines are kept beside them."""
+    unique_lines(records).select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{root}/base")
 
 
 def start_apply_fixes(spark: SparkSession, source_dir: str, schema: StructType, root: str,
@@ -153,36 +144,39 @@ def start_apply_fixes(spark: SparkSession, source_dir: str, schema: StructType,
     """Apply arriving fixes to the lines under ``root`` (see :func:`prepare_fix_tables`).
 
     Each micro-batch logs its fixes once per ``fix_id``, quarantines fixes for
-    unknown lines, and recomputes only the hash buckets it touched from the base
-    lines and every logged fix of those buckets. Order among fixes is
-    ``(fixed_at, fix_id)``, so the result never depends on arrival order, and
-    rewriting the touched buckets with dynamic partition overwrite leaves the
-    others as they are.
+    unknown lines, and merges the lines it touched from the base lines and every
+    logged fix of theirs. Order among fixes is ``(fixed_at, fix_id)``, so the result
+    never depends on arrival order. Only merged lines are written, as new versions
+    that hold the number of fixes behind them. The log only grows, so of a line's
+    versions the one with the most fixes is current, and a replayed batch adds equal ones.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fixes = unique_fixes(batch).withColumn("_bucket", _bucket())
+        fixes = unique_fixes(batch)
         append_new_keys(fixes, f"{root}/fixes", ["fix_id"])
-        base = spark.read.parquet(f"{root}/base").drop("deleted")
+        # Stored, so that Spark sees how few they are and sends them to the lines.
+        touched = stored(fixes.select("record_id").where(F.col("record_id").isNotNull()).distinct())
+        base = stored(spark.read.parquet(f"{root}/base").join(touched, "record_id", "left_semi"))
         unknown = (fixes.join(base.select("record_id"), "record_id", "left_anti")
                    .withColumn("quarantine_reason", F.lit("no purchase line with this record_id")))
         append_new_keys(unknown, f"{root}/quarantine", ["fix_id"])
-        touched = [r["_bucket"] for r in fixes.select("_bucket").distinct().collect()]
-        if not touched:
+        if touched.isEmpty():
             return
-        base_b = base.where(F.col("_bucket").isin(touched))
-        fixes_b = spark.read.parquet(f"{root}/fixes").where(F.col("_bucket").isin(touched))
-        # Deleted lines stay as tombstones, so a bucket never becomes empty and skipped.
-        merged = merge_fixes(base_b, fixes_b).withColumn("_bucket", _bucket())
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(f"{root}/lines"))
+        logged = spark.read.parquet(f"{root}/fixes").join(touched, "record_id", "left_semi")
+        merged = merge_fixes(base, logged).join(logged.groupBy("record_id").agg(F.count("*").alias("n_fixes")), "record_id")
+        merged.write.mode("append").parquet(f"{root}/fixed")
 
     return _start(_reader(spark, source_dir, schema, files_per_batch), checkpoint, handle,
                   available_now=available_now)
 
 
 def current_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines table kept by :func:`start_apply_fixes`."""
-    return spark.read.parquet(f"{root}/lines").where(~F.col("deleted")).select(*LINE_COLUMNS)
+    """The lines table kept by :func:`start_apply_fixes`: the latest version of fixed lines, and all others."""
+    base, fixed = spark.read.parquet(f"{root}/base"), _read_or_none(spark, f"{root}/fixed")
+    if fixed is None:
+        return base
+    latest = (fixed.groupBy("record_id").agg(F.max_by(F.struct(*LINE_COLUMNS, "deleted"), "n_fixes").alias("line"))
+              .select("line.*").where(~F.col("deleted")).select(*LINE_COLUMNS))
+    return base.join(fixed.select("record_id"), "record_id", "left_anti").select(*LINE_COLUMNS).unionByName(latest)
 
 
 # Feed ingest.
