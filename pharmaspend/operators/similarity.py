@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from pharmaspend.functions.ranking import with_positions
 from pharmaspend.operators.features import FEATURE_COLUMNS, feature_table, feature_text, pca_projection, standardize
+from pharmaspend.session import stored
 
 TEXT_DIMENSIONS = 384
 ENCODER_BATCH = 256  # texts that a supplied encoder gets at a time
@@ -178,6 +179,10 @@ def compare_matches(matches: DataFrame, lines: DataFrame) -> DataFrame:
     """
     cols = ["material_name", "material_type", "vendor_name", "specification", "material_grade",
             "unit_price"]
+    # Hits are few beside the lines. Stored, they are small enough to be sent to them, so only lines with a hit are dealt out.
+    matches = stored(matches)
+    hit = matches.select(F.col("seed_id").alias("record_id")).union(matches.select("match_id")).distinct()
+    lines = lines.join(hit, "record_id", "left_semi")
     seed = lines.select(F.col("record_id").alias("seed_id"), *[F.col(c).alias(f"seed_{c}") for c in cols])
     match = lines.select(F.col("record_id").alias("match_id"), *[F.col(c).alias(f"match_{c}") for c in cols])
     both = matches.join(seed, "seed_id").join(match, "match_id")

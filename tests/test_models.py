@@ -245,3 +245,15 @@ def test_price_trees_sum_each_vendor_in_few_tasks(spark):
         F.count("*").alias("lines"), F.countDistinct("vendor").alias("vendors")).collect()
     assert len(parts) == 8 and max(part["lines"] for part in parts) < 2000
     assert sum(part["vendors"] for part in parts) <= 26 + 7
+
+
+def test_comparing_hits_deals_out_only_their_lines(spark, capsys):
+    lines = purchase_lines(lines_frame(spark, [{"vendor_name": f"v{i}", "unit_price": i + 1.0} for i in range(40)]), "material_name",
+                           "material_type", "vendor_name", "specification", "material_grade", "unit_price")
+    matches = spark.createDataFrame([(1, 2, 0.9, 1), (1, 40, 0.8, 2)], "seed_id long, match_id long, score double, match_rank int")
+    compared = similarity.compare_matches(matches, lines)
+    assert {(r["match_id"], r["seed_vendor_name"], r["match_vendor_name"], r["price_diff"]) for r in compared.collect()} == {
+        (2, "v0", "v1", 1.0), (40, "v0", "v39", 39.0)}
+    compared.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[-1].splitlines()
+    assert sum("BroadcastHashJoin" in step and "LeftSemi" in step for step in plan) == 2
