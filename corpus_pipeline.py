@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The piece ids of every document in the mix."""
+    """The piece ids of every document in the mix, and its two best segmentations."""
     return encoded_pieces(docs).withColumnRenamed("id", "doc_id")
 
 

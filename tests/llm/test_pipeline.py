@@ -25,4 +25,6 @@ def test_stages_drop_copies_and_keep_clean_documents(spark, scratch):
     assert set(range(40)) <= kept[2]
     encoded = corpus_pipeline.run(spark, scratch)
     assert encoded.where("not round_trip").count() == 0
+    assert encoded.where("length(best_pieces) > 0").count() == encoded.where("n_pieces > 0").count() > 0
+    assert encoded.where("next_pieces is not null and next_pieces <> best_pieces").count() == encoded.where("next_score is not null").count() > 0
     assert {r["doc_id"] for r in encoded.collect()} <= kept[2]
